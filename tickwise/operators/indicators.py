@@ -99,28 +99,45 @@ def indicator_table(ticks: DataFrame, gate: int = FULL_GATE, chunk_rows: int = D
     return out.where(F.col("_n") >= gate).select(*FULL_COLUMNS, *(extras or {}).keys())
 
 
-def macd_crossovers(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS, tolerance: float = 1e-12) -> DataFrame:
-    """Ticks where MACD crosses its signal line, over every tick (before the 50-row gate).
+def with_crossings(ind: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """Add ``crossing``: BULLISH or BEARISH where MACD crosses its signal line, else NULL.
 
     The gap is taken as 0 when it is below ``tolerance`` x price, so rounding noise on
     a flat series is not a cross. A symbol's first row never crosses.
     """
-    ch = chunked(ticks, FULL_HISTORY, chunk_rows, bucket_seconds)
-    ind = with_full_indicators(ch)
     gap_raw = F.col("macd") - F.col("macd_signal")
     gap = F.when(F.abs(gap_raw) < F.lit(tolerance) * F.abs(F.col("price")), F.lit(0.0)).otherwise(gap_raw)
     prev = F.lag("_gap").over(chunk_window())
-    marked = ind.withColumn("_gap", gap).withColumn("_prev_gap", prev).withColumn(
-        "direction",
-        F.when((F.col("_gap") > 0) & (F.col("_prev_gap") <= 0), "BULLISH")
-        .when((F.col("_gap") < 0) & (F.col("_prev_gap") >= 0), "BEARISH"),
+    return (
+        ind.withColumn("_gap", gap)
+        .withColumn("_prev_gap", prev)
+        .withColumn(
+            "crossing",
+            F.when((F.col("_gap") > 0) & (F.col("_prev_gap") <= 0), "BULLISH")
+            .when((F.col("_gap") < 0) & (F.col("_prev_gap") >= 0), "BEARISH"),
+        )
+        .drop("_gap", "_prev_gap")
     )
-    return unchunk(marked).where(F.col("direction").isNotNull()).select(
-        "symbol", "ts", "seq", "macd", "macd_signal", "direction"
+
+
+def macd_crossovers(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS, tolerance: float = 1e-12) -> DataFrame:
+    """Ticks where MACD crosses its signal line, over every tick (before the 50-row gate)."""
+    ch = chunked(ticks, FULL_HISTORY, chunk_rows, bucket_seconds)
+    marked = with_crossings(with_full_indicators(ch), tolerance)
+    return unchunk(marked).where(F.col("crossing").isNotNull()).select(
+        "symbol", "ts", "seq", "macd", "macd_signal", F.col("crossing").alias("direction")
     )
 
 
+def indicator_table_with_crossings(ticks: DataFrame, gate: int = FULL_GATE, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """The gated indicator table plus the ``crossing`` column, in one windowed pass."""
+    ch = chunked(ticks, FULL_HISTORY, chunk_rows, bucket_seconds)
+    out = unchunk(with_crossings(with_full_indicators(ch)))
+    return out.where(F.col("_n") >= gate).select(*FULL_COLUMNS, "crossing")
+
+
 def simple_indicators(ticks: DataFrame, gate: int = 20, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """SMA 20, RSI 14, sample volatility and BUY/SELL (price vs SMA 20) from the 20th tick."""

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import indicators as ind
 from tickwise.operators.ticks import canonicalize_ticks
-from tickwise.plans.sqlparts import ALL_INDICATORS_SQL, INDICATORS_SQL, TICKS_SQL, gt, lt
+from tickwise.plans.sqlparts import (
+    ALL_INDICATORS_SQL, INDICATORS_SQL, PARTIAL_ROWS_SQL, SIMPLE_ROWS_SQL, TICKS_SQL,
+)
 from tickwise.sources.tables import read_table
 
 
@@ -46,11 +48,7 @@ def simple_indicator_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ind.simple_indicators(load_ticks(spark, tables_dir))
 
 
-SIMPLE_INDICATORS_SQL = f"""
-SELECT symbol, ts, seq, price, sma_20, rsi, volatility,
-       CASE WHEN {gt('price', 'sma_20')} THEN 'BUY' ELSE 'SELL' END AS signal
-FROM ({ALL_INDICATORS_SQL}) WHERE n >= 20
-"""
+SIMPLE_INDICATORS_SQL = SIMPLE_ROWS_SQL
 
 
 def partial_indicator_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,26 +56,7 @@ def partial_indicator_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ind.partial_indicators(load_ticks(spark, tables_dir))
 
 
-PARTIAL_INDICATORS_SQL = f"""
-WITH d AS (
-  SELECT *, price - lag(price) OVER (PARTITION BY symbol ORDER BY ts, seq) AS d_ FROM ({TICKS_SQL})
-), a AS (
-  SELECT *,
-    avg(price) OVER (PARTITION BY symbol ORDER BY ts, seq ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS sma_5,
-    avg(price) OVER (PARTITION BY symbol ORDER BY ts, seq ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sma_20,
-    stddev_samp(price) OVER (PARTITION BY symbol ORDER BY ts, seq ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
-      AS volatility,
-    avg(CASE WHEN d_ > 0 THEN d_ WHEN d_ IS NOT NULL THEN 0 END)
-      OVER (PARTITION BY symbol ORDER BY ts, seq ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS g_,
-    avg(CASE WHEN d_ < 0 THEN -d_ WHEN d_ IS NOT NULL THEN 0 END)
-      OVER (PARTITION BY symbol ORDER BY ts, seq ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS l_
-  FROM d
-)
-SELECT symbol, ts, seq, price, sma_5, sma_20, 100.0 - 100.0 / (1.0 + g_ / nullif(l_, 0)) AS rsi, volatility,
-       CASE WHEN {gt('sma_5', 'sma_20')} THEN 'BULLISH' WHEN {lt('sma_5', 'sma_20')} THEN 'BEARISH'
-            ELSE 'NEUTRAL' END AS trend
-FROM a
-"""
+PARTIAL_INDICATORS_SQL = f"SELECT symbol, ts, seq, price, sma_5, sma_20, rsi, volatility, trend FROM ({PARTIAL_ROWS_SQL})"
 
 
 def price_change_table(spark: SparkSession, tables_dir: str) -> DataFrame:

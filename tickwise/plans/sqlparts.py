@@ -113,3 +113,30 @@ INDICATOR_COLUMNS_SQL = (
 
 # The gated indicator table.
 INDICATORS_SQL = f"SELECT {INDICATOR_COLUMNS_SQL} FROM ({ALL_INDICATORS_SQL}) WHERE n >= 50"
+
+# Simple-profile rows (from each symbol's 20th tick).
+SIMPLE_ROWS_SQL = f"""
+SELECT symbol, ts, seq, price, sma_20, rsi, volatility,
+       CASE WHEN {gt('price', 'sma_20')} THEN 'BUY' ELSE 'SELL' END AS signal
+FROM ({ALL_INDICATORS_SQL}) WHERE n >= 20
+"""
+
+# Partial-window profile rows from each symbol's first tick, with the tick's 24-hour change.
+PARTIAL_ROWS_SQL = f"""
+WITH d AS (
+  SELECT *, price - lag(price) OVER ({_W}) AS d_ FROM ({TICKS_SQL})
+), a AS (
+  SELECT *,
+    avg(price) OVER {_rows(5)} AS sma_5,
+    avg(price) OVER {_rows(20)} AS sma_20,
+    stddev_samp(price) OVER {_rows(20)} AS volatility,
+    avg(CASE WHEN d_ > 0 THEN d_ WHEN d_ IS NOT NULL THEN 0 END) OVER {_rows(20)} AS g_,
+    avg(CASE WHEN d_ < 0 THEN -d_ WHEN d_ IS NOT NULL THEN 0 END) OVER {_rows(20)} AS l_
+  FROM d
+)
+SELECT symbol, ts, seq, price, sma_5, sma_20, 100.0 - 100.0 / (1.0 + g_ / nullif(l_, 0)) AS rsi, volatility,
+       CASE WHEN {gt('sma_5', 'sma_20')} THEN 'BULLISH' WHEN {lt('sma_5', 'sma_20')} THEN 'BEARISH'
+            ELSE 'NEUTRAL' END AS trend,
+       change_pct_24h
+FROM a
+"""
