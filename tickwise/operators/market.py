@@ -8,6 +8,10 @@ are one-row aggregates joined back by broadcast (a one-row side is size-bounded)
 
 from __future__ import annotations
 
+import math
+from decimal import ROUND_HALF_UP, Decimal
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -302,18 +306,37 @@ def snapshot_proxies(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def money_text(x: Column) -> Column:
-    """'$' + compact money: B, M, K with 2 decimals from 1e9, 1e6, 1e3; 2 decimals from 1; else 6."""
+def _fixed_text_batch(x: pd.Series, digits: pd.Series) -> pd.Series:
+    """Fixed decimals, rounded half away from zero on the double's exact binary value.
+
+    Spark's ``round`` and ``format_string`` round the shortest decimal form
+    (4.975 -> 4.98) while the exact value of that double is 4.97499999...; a report
+    must print the latter. Only report-sized frames (one row per asset) use this.
+    """
+
+    def one(v, d):
+        if v is None or (isinstance(v, float) and math.isnan(v)):
+            return None
+        q = Decimal(1).scaleb(-int(d))
+        return str(Decimal(float(v)).quantize(q, rounding=ROUND_HALF_UP))
 
-    def fixed(v: Column, digits: int) -> Column:
-        return F.format_string(f"%.{digits}f", F.round(v, digits))
+    return pd.Series([one(v, d) for v, d in zip(x, digits)], dtype=object)
 
+
+def fixed_text(x: Column, digits: int) -> Column:
+    """``x`` as text with ``digits`` decimals, rounded on its exact value (Arrow-batched)."""
+    udf = F.pandas_udf(_fixed_text_batch, "string")
+    return udf(x.cast("double"), F.lit(digits))
+
+
+def money_text(x: Column) -> Column:
+    """'$' + compact money: B, M, K with 2 decimals from 1e9, 1e6, 1e3; 2 decimals from 1; else 6."""
     body = (
-        F.when(x >= 1e9, F.concat(fixed(x / 1e9, 2), F.lit("B")))
-        .when(x >= 1e6, F.concat(fixed(x / 1e6, 2), F.lit("M")))
-        .when(x >= 1e3, F.concat(fixed(x / 1e3, 2), F.lit("K")))
-        .when(x >= 1, fixed(x, 2))
-        .otherwise(fixed(x, 6))
+        F.when(x >= 1e9, F.concat(fixed_text(x / 1e9, 2), F.lit("B")))
+        .when(x >= 1e6, F.concat(fixed_text(x / 1e6, 2), F.lit("M")))
+        .when(x >= 1e3, F.concat(fixed_text(x / 1e3, 2), F.lit("K")))
+        .when(x >= 1, fixed_text(x, 2))
+        .otherwise(fixed_text(x, 6))
     )
     return F.when(x.isNotNull(), F.concat(F.lit("$"), body))
 
@@ -322,7 +345,7 @@ def percent_text(x: Column) -> Column:
     """Signed percent with 2 decimals, '+' for zero and above."""
     return F.when(
         x.isNotNull(),
-        F.concat(F.when(x >= 0, "+").otherwise(""), F.format_string("%.2f", F.round(x, 2)), F.lit("%")),
+        F.concat(F.when(x >= 0, "+").otherwise(""), fixed_text(x, 2), F.lit("%")),
     )
 
 

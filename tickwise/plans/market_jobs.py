@@ -281,17 +281,22 @@ def market_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mk.market_report(load_snapshot(spark, tables_dir))
 
 
+def _exact_sql(x: str, digits: int) -> str:
+    """Fixed decimals, rounded half away from zero on the double's exact value."""
+    return f"printf('%.{digits}f', round(CAST({x} AS DECIMAL(38, 20)), {digits}))"
+
+
 def _money_sql(x: str) -> str:
-    return (f"'$' || CASE WHEN {x} >= 1e9 THEN printf('%.2f', round({x} / 1e9, 2)) || 'B' "
-            f"WHEN {x} >= 1e6 THEN printf('%.2f', round({x} / 1e6, 2)) || 'M' "
-            f"WHEN {x} >= 1e3 THEN printf('%.2f', round({x} / 1e3, 2)) || 'K' "
-            f"WHEN {x} >= 1 THEN printf('%.2f', round({x}, 2)) ELSE printf('%.6f', round({x}, 6)) END")
+    return (f"'$' || CASE WHEN {x} >= 1e9 THEN {_exact_sql(f'{x} / 1e9', 2)} || 'B' "
+            f"WHEN {x} >= 1e6 THEN {_exact_sql(f'{x} / 1e6', 2)} || 'M' "
+            f"WHEN {x} >= 1e3 THEN {_exact_sql(f'{x} / 1e3', 2)} || 'K' "
+            f"WHEN {x} >= 1 THEN {_exact_sql(x, 2)} ELSE {_exact_sql(x, 6)} END")
 
 
 MARKET_REPORT_SQL = f"""
 SELECT symbol, {_money_sql('price')} AS price, {_money_sql('market_cap')} AS market_cap,
        {_money_sql('volume_24h')} AS volume_24h,
-       CASE WHEN change_pct_24h >= 0 THEN '+' ELSE '' END || printf('%.2f', round(change_pct_24h, 2)) || '%' AS change,
+       CASE WHEN change_pct_24h >= 0 THEN '+' ELSE '' END || {_exact_sql('change_pct_24h', 2)} || '%' AS change,
        strftime(ts, '%d/%m/%Y %H:%M') AS updated
 FROM {S}
 """
