@@ -368,3 +368,18 @@ def write_report_csv(report: DataFrame, path: str) -> None:
     file is safe; never use this for tick-sized tables.
     """
     report.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+
+
+def first_nonempty(sources: list[DataFrame]) -> DataFrame:
+    """All rows of the first source that has any row, with ``priority`` = its 1-based position.
+
+    Sources are tagged and unioned; the smallest priority present is a one-row
+    aggregate broadcast back as a semi-join, so a source is taken whole or not at
+    all and nothing passes through the driver.
+    """
+    tagged = [df.select(F.lit(i + 1).cast("int").alias("priority"), *df.columns) for i, df in enumerate(sources)]
+    union = tagged[0]
+    for df in tagged[1:]:
+        union = union.unionByName(df)
+    best = union.agg(F.min("priority").alias("priority"))
+    return union.join(F.broadcast(best), "priority", "left_semi")

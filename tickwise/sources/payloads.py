@@ -20,7 +20,7 @@ def ok(payloads: DataFrame, kind: str) -> DataFrame:
 
 def number(c: Column, default: float | None = 0.0) -> Column:
     """Text or JSON number -> double; unreadable or missing -> ``default``."""
-    v = F.try_cast(c, "double")
+    v = c.try_cast("double")
     return v if default is None else F.coalesce(v, F.lit(default))
 
 
@@ -60,7 +60,7 @@ def listing_flatten(payloads: DataFrame) -> DataFrame:
         F.coalesce(F.col("e.image"), F.lit("")).alias("image"),
         number(F.col("e.current_price")).alias("current_price"),
         number(F.col("e.market_cap")).alias("market_cap"),
-        F.coalesce(F.try_cast(number(F.col("e.market_cap_rank"), None), "int"), F.lit(0)).alias("market_cap_rank"),
+        F.coalesce(number(F.col("e.market_cap_rank"), None).try_cast("int"), F.lit(0)).alias("market_cap_rank"),
         number(F.col("e.total_volume")).alias("total_volume"),
         number(F.col("e.price_change_24h")).alias("price_change_24h"),
         number(F.col("e.price_change_percentage_24h")).alias("price_change_percentage_24h"),
@@ -73,8 +73,8 @@ def history_flatten(payloads: DataFrame) -> DataFrame:
         "payload_id", F.col("request").alias("coin_id"),
         F.posexplode(F.from_json("body", "prices array<array<string>>")["prices"]).alias("_pos", "pair"),
     )
-    ms = F.try_cast(F.element_at(F.col("pair"), 1), "double")
-    price = F.try_cast(F.element_at(F.col("pair"), 2), "double")
+    ms = F.element_at(F.col("pair"), 1).try_cast("double")
+    price = F.element_at(F.col("pair"), 2).try_cast("double")
     complete = (F.size(F.col("pair")) >= 2) & ms.isNotNull() & price.isNotNull()
     return rows.where(complete).select(
         "payload_id", (F.col("_pos") + 1).cast("int").alias("position"), "coin_id",
@@ -101,7 +101,7 @@ def coin_ids_flatten(payloads: DataFrame, search_limit: int = 10) -> DataFrame:
 
 def spot_collect(payloads: DataFrame, quote: str = "USDT") -> DataFrame:
     """Spot quotes -> tick log rows (payload_id, ts, symbol, price, 'spot'); failed quotes dropped."""
-    price = F.try_cast(F.get_json_object("body", "$.price"), "double")
+    price = F.get_json_object("body", "$.price").try_cast("double")
     rows = ok(payloads, "spot").withColumn("_price", price).where(F.col("_price").isNotNull())
     symbol = F.when(F.col("request").endswith(quote),
                     F.expr(f"substring(request, 1, length(request) - {len(quote)})")).otherwise(F.col("request"))
