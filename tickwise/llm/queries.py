@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwise.llm.packing import pack_documents
 from tickwise.llm.simhash import near_duplicate_groups
 from tickwise.sources.tables import read_table
 
@@ -11,3 +14,9 @@ from tickwise.sources.tables import read_table
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document: three-word shingles, three differing bits at most."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in sequences of 4096 tokens of the lower-case word vocabulary, each ended by id 1."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer, sequence_tokens=4096, end_id=1)
