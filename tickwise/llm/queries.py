@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwise.llm.decontamination import find_contamination
 from tickwise.llm.packing import pack_documents
 from tickwise.llm.simhash import near_duplicate_groups
 from tickwise.sources.tables import read_table
@@ -20,3 +21,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in sequences of 4096 tokens of the lower-case word vocabulary, each ended by id 1."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer, sequence_tokens=4096, end_id=1)
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages in every document: windows of 13 words, contaminated from one word in twenty."""
+    docs, benchmark = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark, window_words=13, min_share=0.05)
