@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.llm.decontamination import find_contamination
+from tickwise.llm.lang_id import detect_language, train_language_model
 from tickwise.llm.packing import pack_documents
 from tickwise.llm.simhash import near_duplicate_groups
 from tickwise.sources.tables import read_table
@@ -27,3 +28,9 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document: windows of 13 words, contaminated from one word in twenty."""
     docs, benchmark = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
     return find_contamination(docs, benchmark, window_words=13, min_share=0.05)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document by a model trained on the labelled ones that aren't held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    return detect_language(docs, train_language_model(docs, max_examples=8_000))
