@@ -10,6 +10,7 @@ from tickwise.llm.decontamination import find_contamination
 from tickwise.llm.lang_id import detect_language, train_language_model
 from tickwise.llm.packing import pack_documents
 from tickwise.llm.simhash import near_duplicate_groups
+from tickwise.llm.pii import find_personal_data
 from tickwise.sources.tables import read_table
 
 
@@ -34,3 +35,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document by a model trained on the labelled ones that aren't held out."""
     docs = read_table(spark, tables_dir, "documents")
     return detect_language(docs, train_language_model(docs, max_examples=8_000))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document; spans are added where 98 of 100 alike are confirmed."""
+    return find_personal_data(read_table(spark, tables_dir, "documents"), min_precision=0.98)
