@@ -11,6 +11,7 @@ from tickwise.llm.lang_id import detect_language, train_language_model
 from tickwise.llm.packing import pack_documents
 from tickwise.llm.simhash import near_duplicate_groups
 from tickwise.llm.pii import find_personal_data
+from tickwise.llm.vector_search import nearest_vectors
 from tickwise.sources.tables import read_table
 
 
@@ -40,3 +41,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document; spans are added where 98 of 100 alike are confirmed."""
     return find_personal_data(read_table(spark, tables_dir, "documents"), min_precision=0.98)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
