@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Most words that one Python worker keeps the ids of.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 #: Marks that end a word without belonging to it; the vocabulary splits them from letters.
 ENDINGS = b".,;:!?*&$%#\"()|'"
+#: Writes each byte of a text as the letter that stands for it in the vocabulary.
+BYTE_LETTERS = ByteLevel(add_prefix_space=False, use_regex=False)
 
 
 class WordIds(dict):
     """Ids of a word as little-endian 32-bit numbers, worked out when first asked for.
 
-    For vocabularies that lower-case texts and never let a token cross white space, the ids
-    of a text are those of its words in a row.
+    For byte-level vocabularies that lower-case texts and split them at white space and between
+    letters and other marks, the ids of a text are those of its words in a row.
     """
 
     def __init__(self, path: str):
@@ -28,10 +32,14 @@ class WordIds(dict):
         stem = word.rstrip(ENDINGS)
         if stem != word and stem[-1:].isalnum():
             ids = self[stem] + self[word[len(stem):]]
-        elif word.isalpha():  # of bytes: ASCII letters, which the vocabulary takes as they are
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word.decode())], "<u4").tobytes()
         else:
-            ids = self.encode(word)
+            text = word.decode("utf-8", "replace")
+            if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+                # Letters alone with nothing to normalise go straight to the merges.
+                [(letters, _)] = [(text, None)] if text.isascii() else BYTE_LETTERS.pre_tokenize_str(text)
+                ids = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
+            else:
+                ids = self.encode(word)
         if len(word) <= 40:
             if len(self) >= KEPT_WORDS:
                 self.clear()
