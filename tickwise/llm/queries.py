@@ -12,6 +12,7 @@ from tickwise.llm.packing import pack_documents
 from tickwise.llm.simhash import near_duplicate_groups
 from tickwise.llm.pii import find_personal_data
 from tickwise.llm.vector_search import nearest_vectors
+from tickwise.llm.warc import archive_round_trip
 from tickwise.sources.tables import read_table
 
 
@@ -47,3 +48,8 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth embedding."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC files, indexed by URL, and read back."""
+    return archive_round_trip(read_table(spark, tables_dir, "pages"), date="2025-02-03T00:00:00Z", min_revisit_bytes=0)
