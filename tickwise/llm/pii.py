@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.common import cut
-from tickwise.llm.spans import pattern_matches
+from tickwise.llm.spans import pattern_matches, replace_spans
 
 KINDS = ["email", "ip", "card", "phone"]
 #: The strict forms. Look-behinds and possessive quantifiers keep them linear on long runs of
@@ -162,21 +162,4 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     ``spans`` as ``personal_spans`` gives them. All rows and columns of ``docs`` stay.
     """
-    key = ["doc_id", "text_hash"]
-    order = Window.partitionBy(*key).orderBy("start", F.desc("end"), "kind")
-    merged = spans.where(F.col("kind").isNotNull()).withColumn("opens", F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) <= F.col("start"))
-    merged = merged.withColumn("cluster", F.sum(F.col("opens").cast("int")).over(order)).groupBy(*key, "cluster").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("kind", F.struct("start", -F.col("end"), "kind")).alias("kind")
-    )
-    cuts = merged.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("cuts"))
-    cuts = cuts.select(F.struct("doc_id", "text_hash").alias("of"), "cuts")
-    joined = docs.select(F.struct(*docs.columns).alias("row")).withColumn("at", F.struct("row.doc_id", F.xxhash64("row.text").alias("text_hash")))
-    joined = joined.join(cuts, F.col("at").eqNullSafe(F.col("of")), "left")
-
-    def begin(i: Column) -> Column:
-        return F.coalesce(F.when(i > 0, F.get("cuts", i - 1)["end"]), F.lit(0))
-
-    parts = F.transform("cuts", lambda c, i: F.concat(F.substr("row.text", begin(i) + 1, c["start"] - begin(i)), F.lit("["), F.upper(c["kind"]), F.lit("]")))
-    rest = F.substr("row.text", F.element_at("cuts", -1)["end"] + 1)
-    text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(F.concat(F.array_join(parts, ""), rest))
-    return joined.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    return replace_spans(docs, spans.where(F.col("kind").isNotNull()).withColumn("new", F.concat(F.lit("["), F.upper("kind"), F.lit("]"))))

@@ -10,6 +10,7 @@ from tickwise.llm.decontamination import find_contamination
 from tickwise.llm.lang_id import detect_language, train_language_model
 from tickwise.llm.packing import pack_documents
 from tickwise.llm.simhash import near_duplicate_groups
+from tickwise.llm.passages import repeated_passages
 from tickwise.llm.pii import find_personal_data
 from tickwise.llm.vector_search import nearest_vectors
 from tickwise.llm.warc import archive_round_trip
@@ -53,3 +54,8 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written to WARC files, indexed by URL, and read back."""
     return archive_round_trip(read_table(spark, tables_dir, "pages"), date="2025-02-03T00:00:00Z", min_revisit_bytes=0)
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every occurrence of a passage that stands in several documents."""
+    return repeated_passages(read_table(spark, tables_dir, "documents"), min_words=20)

@@ -39,3 +39,31 @@ def pattern_matches(docs: DataFrame, patterns: dict[str, tuple[str, Column]]) ->
     return at.withColumn("end", end).select(
         "doc_id", "text_hash", "kind", (F.col("end") - F.length("found")).alias("start"), "end", "found", "before", "after"
     )
+
+
+def replace_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Put ``new`` in the place of each span of a document's text.
+
+    ``spans``: ``doc_id``, ``text_hash`` (xxhash64 of the text), ``start``, ``end`` and ``new``. Spans
+    that overlap become one, with the ``new`` of the first. All rows and columns of ``docs`` stay.
+    """
+    key = ["doc_id", "text_hash"]
+    order = Window.partitionBy(*key).orderBy("start", F.desc("end"), "new")
+    earlier = F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    merged = spans.select(*key, "start", "end", "new").withColumn("opens", (earlier <= F.col("start")).cast("int"))
+    merged = merged.withColumn("cluster", F.sum("opens").over(order)).groupBy(*key, "cluster").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("new", F.struct("start", -F.col("end"), "new")).alias("new")
+    )
+    cuts = merged.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("start", "end", "new"))).alias("cuts"))
+    cuts = cuts.select(F.struct(*key).alias("of"), "cuts")
+    joined = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    joined = joined.withColumn("at", F.struct("row.doc_id", F.xxhash64("row.text").alias("text_hash")))
+    joined = joined.join(cuts, F.col("at").eqNullSafe(F.col("of")), "left")
+
+    def begin(i: Column) -> Column:
+        return F.coalesce(F.when(i > 0, F.get("cuts", i - 1)["end"]), F.lit(0)).cast("int")
+
+    parts = F.transform("cuts", lambda c, i: F.concat(F.substr("row.text", begin(i) + 1, c["start"].cast("int") - begin(i)), c["new"]))
+    rest = F.substr("row.text", F.element_at("cuts", -1)["end"].cast("int") + 1)
+    text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(F.concat(F.array_join(parts, ""), rest))
+    return joined.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
