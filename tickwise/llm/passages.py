@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,8 +68,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     ``start`` and ``end`` in characters, ``n_words``, ``first_doc_id`` and ``repeats``. A passage is a
     row of neighbouring chunks that other documents have too, with ``min_words`` words or more;
     the words at its edges that fall into mixed chunks aren't counted, so ``min_words`` of 20
-    finds nearly all repeats of 50 words. ``repeats`` says that every chunk stands in a document
-    with a smaller id, ``first_doc_id`` at most, and the passage can go. White space is taken as
+    finds nearly all repeats of 50 words. ``repeats`` says that all of it stands in documents with
+    smaller ids, ``first_doc_id`` at most, so that it can go; else it is a first occurrence. White space is taken as
     equal. Null and empty texts and rows without a doc_id have no passages; repeated rows count
     once.
 
@@ -86,12 +86,20 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
         "digests", "ends", "words", F.concat(F.array(F.lit(0)), "ends").alias("starts"),
     )).alias("nth", "c")).select("doc_id", "text_hash", "nth", "c.*").where("digests is not null")
     each = each.withColumnsRenamed({"digests": "digest", "starts": "start", "ends": "end"})
-    found = each.join(shared, "digest").drop("digest").distinct()
-    in_order = Window.partitionBy("doc_id", "text_hash").orderBy("nth")
-    runs = found.withColumn("run", F.col("nth") - F.row_number().over(in_order))
-    return runs.groupBy("doc_id", "text_hash", "run").agg(
+    found = each.join(shared, "digest").drop("digest").repartition("doc_id", "text_hash").dropDuplicates(["doc_id", "text_hash", "nth"])
+
+    def run(flag: str) -> Column:
+        """The same number for neighbouring chunks that are equal in ``flag``."""
+        return F.col("nth") - F.row_number().over(Window.partitionBy("doc_id", "text_hash", flag).orderBy("nth"))
+
+    # Short phrases are shared by chance; a row of chunks known from earlier documents isn't.
+    found = found.withColumn("earlier", F.col("first") < F.col("doc_id"))
+    found = found.withColumn("run", run("earlier"))
+    words = F.sum("words").over(Window.partitionBy("doc_id", "text_hash", "earlier", "run"))
+    found = found.withColumn("repeats", F.col("earlier") & (words >= min_words)).withColumn("run", run("repeats"))
+    return found.groupBy("doc_id", "text_hash", "repeats", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.max("first").alias("first_doc_id")
-    ).where(F.col("n_words") >= min_words).drop("run").withColumn("repeats", F.col("first_doc_id") < F.col("doc_id"))
+    ).where(F.col("n_words") >= min_words).drop("run")
 
 
 def remove_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
