@@ -8,6 +8,9 @@ grow with the data, so its broadcast is size-bounded.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,8 +45,13 @@ def article_text(title: str = "title", description: str = "description") -> Colu
                             F.coalesce(F.col(description), F.lit(""))))
 
 
+def with_article_text(articles: DataFrame) -> DataFrame:
+    """Add ``_text``, the article text, so that the keyword tests share it."""
+    return articles.withColumn("_text", article_text())
+
+
 def _contains_any(text: Column, words: list[str]) -> Column:
-    return F.exists(F.array(*[F.lit(w) for w in words]), lambda k: text.contains(k))
+    return reduce(or_, [text.contains(w) for w in words])
 
 
 def is_relevant(text: Column, keywords: list[str] | None = None) -> Column:
@@ -54,7 +62,7 @@ def is_relevant(text: Column, keywords: list[str] | None = None) -> Column:
 def mentions(text: Column, keywords: list[str] | None = None) -> Column:
     """Keywords found in the text as substrings, in list order, each once."""
     words = keywords or vocab.MENTION_KEYWORDS
-    return F.filter(F.array(*[F.lit(w) for w in words]), lambda k: text.contains(k))
+    return F.array_compact(F.array(*[F.when(text.contains(w), F.lit(w)) for w in words]))
 
 
 def tags(text: Column, tag_keywords: list[tuple[str, list[str]]] | None = None,
@@ -67,17 +75,17 @@ def tags(text: Column, tag_keywords: list[tuple[str, list[str]]] | None = None,
 
 def news_relevant(news: DataFrame, keywords: list[str] | None = None) -> DataFrame:
     """Articles whose title or description mentions a relevance keyword."""
-    return distinct_articles(news).where(is_relevant(article_text(), keywords)).select("seq", "source", "title")
+    return with_article_text(distinct_articles(news)).where(is_relevant(F.col("_text"), keywords)).select("seq", "source", "title")
 
 
 def news_mentions(news: DataFrame, keywords: list[str] | None = None) -> DataFrame:
     """Asset keywords per article in fixed list order."""
-    return distinct_articles(news).select("seq", mentions(article_text(), keywords).alias("mentions"))
+    return with_article_text(distinct_articles(news)).select("seq", mentions(F.col("_text"), keywords).alias("mentions"))
 
 
 def news_tags(news: DataFrame) -> DataFrame:
     """Topic tags per article from the keyword map; the upstream tags are ignored."""
-    return distinct_articles(news).select("seq", tags(article_text()).alias("tags"))
+    return with_article_text(distinct_articles(news)).select("seq", tags(F.col("_text")).alias("tags"))
 
 
 def sentiment_scores(articles: DataFrame, lexicon: DataFrame, key: str = "seq",
@@ -89,11 +97,11 @@ def sentiment_scores(articles: DataFrame, lexicon: DataFrame, key: str = "seq",
     (key, polarity, subjectivity) for articles with at least one match.
     """
     neg = F.array(*[F.lit(w) for w in (negators or vocab.NEGATORS)])
-    toks = F.regexp_extract_all(article_text(), F.lit(TOKEN_PATTERN), F.lit(0))
-    paired = F.transform(
-        toks, lambda t, i: F.struct(t.alias("tok"), F.when(i > 0, F.element_at(toks, i)).alias("prev"))
-    )
-    exploded = articles.select(key, F.explode(paired).alias("p")).select(key, "p.tok", "p.prev")
+    # The tokens are a column of their own: inside the lambda the text would be split for every token.
+    tokens = articles.select(key, F.regexp_extract_all(article_text(), F.lit(TOKEN_PATTERN), F.lit(0)).alias("_tokens"))
+    before = F.concat(F.array(F.lit(None).cast("string")), F.col("_tokens"))
+    paired = F.arrays_zip(F.col("_tokens").alias("tok"), before.alias("prev"))
+    exploded = tokens.select(key, F.explode(paired).alias("p")).select(key, "p.tok", "p.prev").where("tok is not null")
     lex = lexicon.select(F.col("term").alias("tok"), "polarity", "subjectivity")
     matched = exploded.join(F.broadcast(lex), "tok")
     flip = F.when(F.coalesce(F.array_contains(neg, F.col("prev")), F.lit(False)), F.lit(-0.5)).otherwise(F.lit(1.0))
@@ -286,14 +294,14 @@ def news_enrich(news: DataFrame, lexicon: DataFrame) -> DataFrame:
     of the row alone, so scoring only the surviving rows gives the same table and
     skips the re-sent copies.
     """
-    base = distinct_articles(news).where(is_relevant(article_text())).select(
+    base = with_article_text(distinct_articles(news)).where(is_relevant(F.col("_text"))).select(
         article_id().alias("news_id"), "seq", F.coalesce(F.col("source"), F.lit("unknown")).alias("source"),
         "title", "description", "url", "published_at", "ingested_at",
     )
     latest = latest_version(base, ["news_id"], ["seq"])
     ts, _ = published_time()
-    text = article_text()
-    shaped = latest.select(
+    text = F.col("_text")
+    shaped = with_article_text(latest).select(
         "news_id", "seq", "source", "title", "description", "url", ts.alias("_published"), "ingested_at",
         tags(text).alias("tags"), mentions(text).alias("mentions"),
     ).withColumnRenamed("_published", "published_at")
@@ -340,12 +348,6 @@ def sentiment_distribution(enriched: DataFrame, latest: int = 10) -> DataFrame:
     return counts.select("label", "count", (F.col("count") / total).alias("share"))
 
 
-def merge_articles(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert scored articles by news_id: the larger seq wins, from either side."""
-    both = target.select(*ENRICHED_COLUMNS).unionByName(updates.select(*ENRICHED_COLUMNS))
-    return latest_version(both, ["news_id"], ["seq"]).select(*ENRICHED_COLUMNS)
-
-
 def serving_sentiment(enriched: DataFrame) -> DataFrame:
     """Narrow serving rows timed by publication; key (time, source, title), largest seq wins."""
     rows = enriched.select(

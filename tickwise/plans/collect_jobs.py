@@ -14,6 +14,7 @@ from tickwise.functions import vocab
 from tickwise.operators import market as mk
 from tickwise.plans.market_jobs import load_snapshot
 from tickwise.plans.sqlparts import SNAPSHOT_SQL
+from tickwise.session import scratch_path
 from tickwise.sources import payloads as pl
 from tickwise.sources.messages import encode_messages
 from tickwise.sources.tables import read_table
@@ -122,13 +123,12 @@ def append_tick_log(rows: DataFrame, log_path: str) -> None:
 
 
 def spot_collect_rows(spark: SparkSession, tables_dir: str, tick_log: str | None = None) -> DataFrame:
-    """Spot quotes as tick log rows; failed or unreadable quotes are dropped.
+    """Spot quotes as rows of the CSV tick log, to which they are appended.
 
-    With ``tick_log`` the rows are also appended to that CSV log.
+    Failed or unreadable quotes are dropped. Without ``tick_log`` a new log is begun.
     """
     rows = pl.spot_collect(load_payloads(spark, tables_dir))
-    if tick_log is not None:
-        append_tick_log(rows, tick_log)
+    append_tick_log(rows, tick_log or scratch_path(spark, "tick-log"))
     return rows
 
 
@@ -143,21 +143,23 @@ FROM (
 """
 
 
-def publish_price_messages(rows: DataFrame, topic_path: str) -> None:
-    """Append each row as a keyed UTF-8 JSON message (key = coin slug) to a topic folder."""
+def publish_price_messages(rows: DataFrame, topic_path: str, batch_id: int = 0) -> None:
+    """Write each row as a keyed UTF-8 JSON message (key = coin slug) to a topic folder.
+
+    A batch has its own folder, so publishing it again leaves one copy.
+    """
     fields = ["coin_id", "symbol", "ts", "price_usd", "price_eur", "market_cap_usd", "volume_24h_usd", "change_24h"]
     msgs = encode_messages(rows, PRICE_MESSAGE_TOPIC, F.col("coin_id"), fields)
-    msgs.write.mode("append").parquet(topic_path)
+    msgs.write.mode("overwrite").parquet(f"{topic_path}/batch_id={batch_id}")
 
 
 def price_collect_rows(spark: SparkSession, tables_dir: str, topic_path: str | None = None) -> DataFrame:
-    """Each poll's 24-hour tickers enriched with the poll's quote map into price messages.
+    """Each poll's 24-hour tickers enriched with the poll's quote map, published as price messages.
 
-    With ``topic_path`` the messages are also appended to that topic folder.
+    Without ``topic_path`` a new topic folder is begun.
     """
     rows = pl.price_collect(load_payloads(spark, tables_dir), read_table(spark, tables_dir, "assets"))
-    if topic_path is not None:
-        publish_price_messages(rows, topic_path)
+    publish_price_messages(rows, topic_path or scratch_path(spark, "price-topic"))
     return rows
 
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.operators import alerts as al
 from tickwise.operators import views as vw
 from tickwise.operators.indicators import indicator_table
 from tickwise.plans.indicator_jobs import load_indicators, load_ticks
 from tickwise.plans.sqlparts import INDICATORS_SQL, TICKS_SQL
+from tickwise.session import scratch_path
+from tickwise.sources.store import read_stored, replace_parts
 
 AS_OF = "2025-03-03 00:00:00"
 _AS_OF_SQL = f"TIMESTAMP '{AS_OF}'"
@@ -108,8 +113,18 @@ FROM t WHERE ts = (SELECT max(ts) FROM t)
 
 
 def retention_purge_table(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, days: float = 7) -> DataFrame:
-    """Ticks no older than seven days before as_of."""
-    return vw.retention_purge(load_ticks(spark, tables_dir), as_of, days)
+    """Ticks no older than seven days before as_of, read from the purged tick table.
+
+    Dates before the bound are dropped as whole partitions; only the date of the bound is rewritten.
+    """
+    ticks, root = load_ticks(spark, tables_dir), scratch_path(spark, "tick-table")
+    replace_parts(spark, root, ticks, F.to_date("ts"))
+    bound = datetime.fromisoformat(as_of) - timedelta(days=days)
+    stored = read_stored(spark, root, ticks)
+    old = [str(r[0]) for r in stored.where(F.col("ts") < F.lit(str(bound)).cast("timestamp")).select(F.to_date("ts")).distinct().collect()]
+    edge = read_stored(spark, root, ticks, [str(bound.date())])
+    replace_parts(spark, root, edge.where(F.col("ts") >= F.lit(str(bound)).cast("timestamp")), F.to_date("ts"), drop=old)
+    return vw.retention_purge(read_stored(spark, root, ticks), as_of, days)
 
 
 RETENTION_PURGE_SQL = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import news as nw
+from tickwise.session import scratch_path
 from tickwise.sources.feeds import rss_items
 from tickwise.sources.messages import NEWS_TOPIC, encode_messages
 from tickwise.sources.tables import read_table
@@ -31,16 +32,15 @@ def collect_news(items: DataFrame) -> DataFrame:
     )
 
 
-def publish_news(rows: DataFrame, topic_path: str) -> None:
-    """Append each article as keyed UTF-8 JSON to the news topic folder."""
+def publish_news(rows: DataFrame, topic_path: str, batch_id: int = 0) -> None:
+    """Write each article as keyed UTF-8 JSON to its batch's folder of the news topic."""
     fields = ["title", "description", "url", "published_at", "source", "tags", "ingested_at"]
-    encode_messages(rows, NEWS_TOPIC, F.col("msg_key"), fields, ("ingested_at",)).write.mode("append").parquet(
-        topic_path)
+    encode_messages(rows, NEWS_TOPIC, F.col("msg_key"), fields, ("ingested_at",)).write.mode("overwrite").parquet(
+        f"{topic_path}/batch_id={batch_id}")
 
 
 def news_collect_rows(spark: SparkSession, tables_dir: str, topic_path: str | None = None) -> DataFrame:
-    """News messages collected from the fetched feeds; with ``topic_path`` also published there."""
+    """News messages collected from the fetched feeds and published; without ``topic_path`` to a new topic."""
     rows = collect_news(rss_item_rows(spark, tables_dir)).select(*NEWS_MESSAGE_COLUMNS)
-    if topic_path is not None:
-        publish_news(rows, topic_path)
+    publish_news(rows, topic_path or scratch_path(spark, "news-topic"))
     return rows

@@ -14,6 +14,8 @@ from tickwise.operators.ticks import canonicalize_ticks
 from tickwise.plans.sqlparts import (
     ALL_INDICATORS_SQL, INDICATORS_SQL, PARTIAL_ROWS_SQL, SIMPLE_ROWS_SQL, TICKS_SQL,
 )
+from tickwise.session import scratch_path
+from tickwise.sources.store import read_stored, replace_parts
 from tickwise.sources.tables import read_table
 
 
@@ -36,8 +38,13 @@ TICK_TABLE_SQL = TICKS_SQL
 
 
 def indicator_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship: per symbol, SMAs, EMAs, MACD and signal, RSI, bands, volatility and three signals."""
-    return load_indicators(spark, tables_dir)
+    """Flagship: per symbol, SMAs, EMAs, MACD and signal, RSI, bands, volatility and three signals.
+
+    The table is stored by event date, and the result is read from there.
+    """
+    rows, root = load_indicators(spark, tables_dir), scratch_path(spark, "indicators")
+    replace_parts(spark, root, rows, F.to_date("ts"))
+    return read_stored(spark, root, rows)
 
 
 INDICATOR_TABLE_SQL = INDICATORS_SQL
@@ -187,19 +194,3 @@ SELECT symbol, ts, seq, score,
        CASE WHEN score = 4 THEN 'strong' WHEN score = 3 THEN 'medium' ELSE 'weak' END AS strength
 FROM c
 """
-
-
-def write_indicator_table(indicators: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the indicator table as Parquet partitioned by event date.
-
-    Rows are clustered by date and sorted by (symbol, ts) inside each file, so date
-    filters prune whole folders and symbol filters skip row groups.
-    """
-    (
-        indicators.withColumn("date", F.to_date("ts"))
-        .repartition("date")
-        .sortWithinPartitions("symbol", "ts")
-        .write.mode(mode)
-        .partitionBy("date")
-        .parquet(path)
-    )

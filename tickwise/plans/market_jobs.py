@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import market as mk
-from tickwise.operators.ticks import latest_snapshot
-from tickwise.plans.indicator_jobs import load_ticks
+from tickwise.operators.ticks import decoded_prices, latest_snapshot
 from tickwise.plans.sqlparts import SNAPSHOT_SQL
+from tickwise.session import scratch_path
 from tickwise.sources.tables import read_table
 
 
 def load_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest tick per symbol from the landed quotes."""
-    return latest_snapshot(load_ticks(spark, tables_dir))
+    return latest_snapshot(decoded_prices(read_table(spark, tables_dir, "quotes")))
 
 
 S = f"({SNAPSHOT_SQL})"
@@ -277,8 +277,10 @@ FROM {S}
 
 
 def market_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export-ready formatted snapshot table."""
-    return mk.market_report(load_snapshot(spark, tables_dir))
+    """Formatted snapshot table, exported as one CSV file with a header."""
+    report = mk.market_report(load_snapshot(spark, tables_dir))
+    mk.write_report_csv(report, scratch_path(spark, "market-report"))
+    return report
 
 
 def _exact_sql(x: str, digits: int) -> str:

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from tickwise.functions import vocab
 from tickwise.operators import news as nw
 from tickwise.operators.views import instant
+from tickwise.session import scratch_path
+from tickwise.sources.store import upsert
 from tickwise.sources.tables import read_table
 
 AS_OF = "2025-03-03 00:00:00"
 UPSERT_SPLIT = "2025-02-17 00:00:00"
+#: Partitions of the scored article table.
+NEWS_PARTS = 16
 
 
 def load_news(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,8 +147,19 @@ FROM r JOIN s ON r.news_id = s.news_id
 # ---- jobs ---------------------------------------------------------------------------
 
 def enriched_news(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole article job: relevant articles, one row per id, tagged, dated and scored."""
-    return load_enriched(spark, tables_dir)
+    """Whole article job: relevant articles, one row per id, tagged, dated and scored.
+
+    The rows are merged into the scored table, and the result is read from there.
+    """
+    return store_articles(spark, load_enriched(spark, tables_dir), scratch_path(spark, "scored-news"))
+
+
+def store_articles(spark: SparkSession, enriched: DataFrame, root: str) -> DataFrame:
+    """Merge scored articles into the table at ``root`` by id, the larger seq winning.
+
+    The table is split by a hash of the id, since a re-sent article may change every date.
+    """
+    return upsert(spark, root, enriched, ["news_id"], ["seq"], by=F.pmod(F.xxhash64("news_id"), F.lit(NEWS_PARTS)))
 
 
 NEWS_ENRICH_SQL = ENRICHED_SQL
@@ -310,15 +325,18 @@ def news_upsert_rows(spark: SparkSession, tables_dir: str, split: str = UPSERT_S
     cut = instant(split)
     target = nw.news_enrich(news.where(F.col("ingested_at") < cut), lexicon)
     updates = nw.news_enrich(news.where(F.col("ingested_at") >= cut), lexicon)
-    return nw.merge_articles(target, updates).select("news_id", "seq", "title", "label", "polarity")
+    root = scratch_path(spark, "scored-news")
+    store_articles(spark, target, root)
+    return store_articles(spark, updates, root).select("news_id", "seq", "title", "label", "polarity")
 
 
 NEWS_UPSERT_SQL = f"SELECT news_id, seq, title, label, polarity FROM ({ENRICHED_SQL})"
 
 
 def serving_sentiment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Narrow serving sentiment table timed by publication."""
-    return nw.serving_sentiment(load_enriched(spark, tables_dir))
+    """Narrow serving sentiment table timed by publication, as the serving store has it after an upsert."""
+    rows = nw.serving_sentiment(load_enriched(spark, tables_dir))
+    return upsert(spark, scratch_path(spark, "serving-sentiment"), rows, ["time", "source", "title"], [], by=F.to_date("time"))
 
 
 SERVING_SENTIMENT_SQL = f"""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import series as sr
-from tickwise.operators.ticks import latest_snapshot
 from tickwise.plans.indicator_jobs import load_ticks
+from tickwise.plans.market_jobs import load_snapshot
 from tickwise.plans.sqlparts import SNAPSHOT_SQL, TICKS_SQL
 
 AS_OF = "2025-03-03 00:00:00"
@@ -82,7 +82,7 @@ SERIES_RESAMPLE_SQL = _grid_sql(f"SELECT DISTINCT symbol FROM {T}")
 def correlation_table(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Pearson correlation of hourly prices for all ordered pairs of the six largest assets."""
     ticks = load_ticks(spark, tables_dir)
-    return sr.correlation_matrix(ticks, latest_snapshot(ticks), as_of)
+    return sr.correlation_matrix(ticks, load_snapshot(spark, tables_dir), as_of)
 
 
 _TOP6 = f"SELECT symbol FROM {S} ORDER BY market_cap DESC, symbol LIMIT 6"
@@ -103,7 +103,7 @@ FROM p LEFT JOIN s ON p.symbol_a = s.symbol_a AND p.symbol_b = s.symbol_b
 def momentum_heatmap_table(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Returns over five horizons for the eight assets with the largest 24-hour change."""
     ticks = load_ticks(spark, tables_dir)
-    return sr.momentum_heatmap(ticks, latest_snapshot(ticks), as_of)
+    return sr.momentum_heatmap(ticks, load_snapshot(spark, tables_dir), as_of)
 
 
 _HORIZONS = [("1H", 1), ("4H", 4), ("24H", 24), ("7D", 168), ("30D", 720)]
@@ -125,7 +125,7 @@ SELECT c.symbol, h.horizon, r.return_pct FROM c CROSS JOIN h LEFT JOIN r ON r.sy
 def risk_return_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deviation of tick percent changes, 24-hour change and cap for the twelve largest assets."""
     ticks = load_ticks(spark, tables_dir)
-    return sr.risk_return(ticks, latest_snapshot(ticks))
+    return sr.risk_return(ticks, load_snapshot(spark, tables_dir))
 
 
 RISK_RETURN_SQL = f"""
@@ -143,7 +143,7 @@ SELECT c.symbol, r.risk, c.change_pct_24h, c.market_cap FROM c LEFT JOIN r ON c.
 def minmax_normalize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five largest assets' prices scaled to 0..1 over their own series."""
     ticks = load_ticks(spark, tables_dir)
-    return sr.minmax_normalize(ticks, latest_snapshot(ticks))
+    return sr.minmax_normalize(ticks, load_snapshot(spark, tables_dir))
 
 
 MINMAX_NORMALIZE_SQL = f"""

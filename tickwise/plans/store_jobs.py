@@ -14,12 +14,13 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 
 from tickwise.operators import indicators as ind
 from tickwise.operators import market as mk
-from tickwise.operators.ticks import TICK_COLUMNS, canonicalize_ticks, decoded_prices, latest_version
+from tickwise.operators.ticks import TICK_COLUMNS, canonicalize_ticks
 from tickwise.operators.views import instant
 from tickwise.plans.indicator_jobs import load_ticks
 from tickwise.plans.sqlparts import TICKS_SQL
 from tickwise.session import scratch_path
 from tickwise.sources.messages import encode_messages
+from tickwise.sources.store import upsert
 from tickwise.sources.tables import read_table
 
 # Microsecond ISO 8601 text with zone, so CSV and JSON round trips keep every digit.
@@ -47,9 +48,9 @@ def read_tick_log(spark: SparkSession, log_path: str) -> tuple[DataFrame, DataFr
     No header line is consumed. Lines that do not fit the schema land in
     ``_bad_line`` and are returned apart, so the caller can count them.
     """
-    raw = (spark.read.schema(TICK_LOG_SCHEMA).option("header", False).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", "_bad_line").option("timestampFormat", TIME_FORMAT)
-           .csv(log_path))
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad_line", "timestampFormat": TIME_FORMAT}
+    lines = spark.read.text(log_path).where(F.trim("value") != "")
+    raw = lines.select(F.from_csv("value", TICK_LOG_SCHEMA.simpleString()[7:-1].replace(":", " "), options).alias("r")).select("r.*")
     good = raw.where(F.col("_bad_line").isNull()).drop("_bad_line")
     bad = raw.where(F.col("_bad_line").isNotNull()).select(F.col("_bad_line").alias("line"))
     return good, bad
@@ -70,7 +71,7 @@ def import_tick_log(spark: SparkSession, log_path: str, table: DataFrame | None
     good, bad = read_tick_log(spark, log_path)
     base = table if table is not None else empty_tick_table(spark)
     rows = base.unionByName(good, allowMissingColumns=True)
-    return rows, bad.agg(F.count(F.lit(1)).alias("rejected"))
+    return rows, bad.agg(F.count("line").alias("rejected"))
 
 
 def tick_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,45 +175,20 @@ FROM ({TICKS_SQL})
 
 # ---- upsert of later price messages ---------------------------------------------------
 
-def merge_ticks(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert canonical ticks by (symbol, ts); the larger seq wins from either side.
+def upsert_ticks(spark: SparkSession, root: str, messages: DataFrame) -> DataFrame:
+    """Merge price messages into the tick table at ``root`` by (symbol, ts); the larger seq wins.
 
-    Idempotent: merging the same updates again changes nothing, and update order
-    does not matter, because the winner is a max over (symbol, ts).
+    Only the dates that the messages touch are read and written, and readers switch to the
+    merged table in one step. The same messages again, in any order, change nothing.
     """
-    both = target.select(*TICK_COLUMNS).unionByName(canonicalize_ticks(updates).select(*TICK_COLUMNS))
-    return latest_version(both, ["symbol", "ts"], ["seq"]).select(*TICK_COLUMNS)
-
-
-def upsert_tick_partitions(spark: SparkSession, table_path: str, updates: DataFrame, staging_path: str) -> None:
-    """Merge price messages into the date-partitioned tick table at ``table_path``.
-
-    Only the dates the updates touch are read, merged and rewritten. The merged
-    partitions are first written to ``staging_path`` (never to the folder being
-    read), then moved in with dynamic partition overwrite, which replaces exactly
-    those date folders when the write job commits.
-    """
-    decoded = decoded_prices(updates)
-    touched = decoded.select(F.to_date("ts").alias("date")).distinct()
-    stored = spark.read.option("basePath", table_path).parquet(table_path)
-    current = stored.join(touched, "date", "left_semi").select(*TICK_COLUMNS)
-    merged = with_event_date(merge_ticks(current, updates))
-    merged.write.mode("errorifexists").partitionBy("date").parquet(staging_path)
-    staged = spark.read.option("basePath", staging_path).parquet(staging_path)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(table_path))
+    return upsert(spark, root, canonicalize_ticks(messages), ["symbol", "ts"], ["seq"], by=F.to_date("ts"))
 
 
 def tick_table_upsert_rows(spark: SparkSession, tables_dir: str, split: str = UPSERT_SPLIT) -> DataFrame:
-    """Ticks of early arrivals stored by date, upserted twice with the later arrivals."""
-    quotes = read_table(spark, tables_dir, "quotes")
-    cut = instant(split)
-    early, late = quotes.where(F.col("received_at") < cut), quotes.where(F.col("received_at") >= cut)
-    table = scratch_path(spark, "tick-table")
-    with_event_date(canonicalize_ticks(early)).write.partitionBy("date").parquet(table)
-    for _ in range(2):
-        upsert_tick_partitions(spark, table, late, scratch_path(spark, "tick-staging"))
-    return spark.read.option("basePath", table).parquet(table).select(*TICK_COLUMNS)
+    """Ticks of early arrivals stored by date, merged with the later arrivals."""
+    quotes, root = read_table(spark, tables_dir, "quotes"), scratch_path(spark, "tick-table")
+    upsert_ticks(spark, root, quotes.where(F.col("received_at") < instant(split)))
+    return upsert_ticks(spark, root, quotes.where(F.col("received_at") >= instant(split)))
 
 
 TICK_TABLE_UPSERT_SQL = f"SELECT {', '.join(TICK_COLUMNS)} FROM ({TICKS_SQL})"
@@ -220,9 +196,9 @@ TICK_TABLE_UPSERT_SQL = f"SELECT {', '.join(TICK_COLUMNS)} FROM ({TICKS_SQL})"
 
 # ---- keyed message sink -----------------------------------------------------------------
 
-MESSAGE_FIELDS = ["symbol", "ts", "seq", "source", "price", "volume_24h", "market_cap", "change_pct_24h"]
+MESSAGE_FIELDS = ["symbol", "ts", "seq", "source", "price", "volume_24h", "market_cap", "change_pct_24h", "price_eur"]
 MESSAGE_SCHEMA = ("symbol string, ts string, seq bigint, source string, price double, volume_24h double, "
-                  "market_cap double, change_pct_24h double")
+                  "market_cap double, change_pct_24h double, price_eur double")
 
 
 def publish_ticks(ticks: DataFrame, topic_path: str, batch_id: int) -> None:
