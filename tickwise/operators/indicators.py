@@ -6,7 +6,7 @@ chunks of each series (see ``sequence``) instead of whole symbols.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import above, below, recursive_ema, weighted_mean
@@ -200,20 +200,20 @@ def bollinger_padded(ticks: DataFrame, n: int = 20, k: float = 2.0, chunk_rows:
     """Chart bands with population deviation; rows before the n-th use padding.
 
     Rows 1..n-1 use the symbol's first price as the middle and row n's deviation (0
-    if the symbol is shorter). The padding values come from a small per-symbol
-    aggregate joined back, not from a window over the whole series.
+    if the symbol is shorter). All of them lie in a series' first chunk.
     """
     ch = chunked(ticks, n, chunk_rows, bucket_seconds)
-    step = unchunk(ch.select(
+    step = ch.select(
         "*",
         F.avg("price").over(frame(n)).alias("_mid"),
         F.stddev_pop("price").over(frame(n)).alias("_dev"),
-    ))
-    pads = step.where((F.col("_n") == 1) | (F.col("_n") == n)).groupBy("symbol").agg(
-        F.max(F.when(F.col("_n") == 1, F.col("price"))).alias("_first"),
-        F.max(F.when(F.col("_n") == n, F.col("_dev"))).alias("_dev_n"),
     )
-    joined = step.join(pads, "symbol", "left")
+    whole = Window.partitionBy("symbol", "_chunk")
+    joined = unchunk(step.select(
+        "*",
+        F.max(F.when(F.col("_n") == 1, F.col("price"))).over(whole).alias("_first"),
+        F.max(F.when(F.col("_n") == n, F.col("_dev"))).over(whole).alias("_dev_n"),
+    ))
     middle = F.when(F.col("_n") >= n, F.col("_mid")).otherwise(F.col("_first"))
     dev = F.when(F.col("_n") >= n, F.col("_dev")).otherwise(F.coalesce(F.col("_dev_n"), F.lit(0.0)))
     return joined.select(

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.session import checkpointed
+
 DEFAULT_BUCKET_SECONDS = 3600
 DEFAULT_CHUNK_ROWS = 200_000
 
@@ -75,8 +77,8 @@ def frame(rows: int) -> Window:
 
 def chunked(ticks: DataFrame, history: int, chunk_rows_: int = DEFAULT_CHUNK_ROWS,
             bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """``number_rows`` then ``chunk_rows``."""
-    return chunk_rows(number_rows(ticks, bucket_seconds), history, chunk_rows_)
+    """``number_rows`` then ``chunk_rows``, over ticks that are computed once."""
+    return chunk_rows(number_rows(checkpointed(ticks), bucket_seconds), history, chunk_rows_)
 
 
 def unchunk(df: DataFrame) -> DataFrame:

@@ -121,10 +121,12 @@ SELECT symbol, ts, seq, price, sma_20, rsi, volatility,
 FROM ({ALL_INDICATORS_SQL}) WHERE n >= 20
 """
 
-# Partial-window profile rows from each symbol's first tick, with the tick's 24-hour change.
-PARTIAL_ROWS_SQL = f"""
+
+def partial_rows_sql(ticks: str) -> str:
+    """Partial-window profile rows from each symbol's first tick, with the tick's 24-hour change."""
+    return f"""
 WITH d AS (
-  SELECT *, price - lag(price) OVER ({_W}) AS d_ FROM ({TICKS_SQL})
+  SELECT *, price - lag(price) OVER ({_W}) AS d_ FROM ({ticks})
 ), a AS (
   SELECT *,
     avg(price) OVER {_rows(5)} AS sma_5,
@@ -140,3 +142,6 @@ SELECT symbol, ts, seq, price, sma_5, sma_20, 100.0 - 100.0 / (1.0 + g_ / nullif
        change_pct_24h
 FROM a
 """
+
+
+PARTIAL_ROWS_SQL = partial_rows_sql(TICKS_SQL)
