@@ -6,21 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-from tickwise.session import checkpoint_root
-
-
-def cut(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and continue from its checkpoint.
-
-    The files lie in the shared folder of ``spark.checkpoint.dir``, so a lost executor
-    costs its running tasks and nothing that was computed before.
-    """
-    spark: SparkSession = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import cut
+from tickwise.session import checkpointed
+
 
 
 def _hang(links: DataFrame, both_ways: bool) -> DataFrame:
@@ -38,10 +39,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     at = links.where("node != other").select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     ).distinct()
-    at, before = cut(at), None
+    at, before = checkpointed(at), None
     while True:
         state = at.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return at.select("node", F.col("other").alias("component"))
         before = state
-        at = cut(_hang(_hang(at, both_ways=True), both_ways=False))
+        at = checkpointed(_hang(_hang(at, both_ways=True), both_ways=False))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import cut
+from tickwise.session import checkpointed
+
 
 #: A word before lower-casing: ASCII letters, digits, and all characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -52,7 +53,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     scanned in place: only where an anchor stands are the words around it compared with the
     window. A benchmark over the broadcast bound is joined by a shuffle on the anchors instead.
     """
-    windows = cut(benchmark_windows(benchmark, window_words))
+    windows = checkpointed(benchmark_windows(benchmark, window_words))
     small = windows.count() <= BROADCAST_WINDOWS
     anchors = [r[0] for r in windows.select("anchor").distinct().limit(FILTER_WORDS + 1).collect()] if small else []
     found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words("text").alias("words"))

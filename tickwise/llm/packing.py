@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.llm.common import cut
 from tickwise.llm.tokens import word_ids
+from tickwise.session import checkpointed
 
 #: Groups of equal cardinality that the large lengths are rounded up in.
 GROUPS = 48
@@ -174,10 +174,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int =
     length are numbered in buckets, so a length that very many share is spread over tasks.
     """
     spark = docs.sparkSession
-    pieces = cut(token_pieces(docs, tokenizer_file, sequence_tokens, end_id))
+    pieces = checkpointed(token_pieces(docs, tokenizer_file, sequence_tokens, end_id))
     buckets = max(1, pieces.count() // NUMBERED)
     pieces = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
-    sizes = cut(pieces.groupBy("length", "bucket").agg(F.count("*").alias("n")))
+    sizes = checkpointed(pieces.groupBy("length", "bucket").agg(F.count("*").alias("n")))
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     before = sizes.select("length", "bucket", (F.sum("n").over(Window.partitionBy("length").orderBy("bucket")) - F.col("n")).alias("before"))
     place = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece")

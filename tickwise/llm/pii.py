@@ -8,8 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import cut
 from tickwise.llm.spans import pattern_matches, replace_spans
+from tickwise.session import checkpointed
 
 KINDS = ["email", "ip", "card", "phone"]
 #: The strict forms. Look-behinds and possessive quantifiers keep them linear on long runs of
@@ -84,7 +84,7 @@ def train_pii_model(loose: DataFrame, min_precision: float = 0.98) -> tuple[GBTC
     table stays small. The threshold is the lowest score from which on ``min_precision`` of the
     candidates are confirmed. None if one of the labels is missing or no score is good enough.
     """
-    examples = cut(loose.groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("weight")).coalesce(1))
+    examples = checkpointed(loose.groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("weight")).coalesce(1))
     if examples.select("label").distinct().count() < 2:
         return None
     inputs = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
@@ -108,7 +108,7 @@ def personal_spans(docs: DataFrame, min_precision: float = 0.98) -> DataFrame:
     without any keeps one row with null ``kind``. Added spans overlap neither strict ones nor
     each other: of candidates that overlap, the one with the highest score stays.
     """
-    found = cut(_candidates(docs))
+    found = checkpointed(_candidates(docs))
     key = ["doc_id", "text_hash"]
     strict = F.col("strict") & F.col("valid")
     same = Window.partitionBy(*key, "kind", "start", "end")

@@ -8,8 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import cut
 from tickwise.llm.spans import pattern_matches
+from tickwise.session import checkpointed
 
 #: What may be a credential: a value after a telling name, a key of a known form, the head of a
 #: private key, or any long run of letters and digits.
@@ -61,7 +61,7 @@ def train_secret_model(labelled: DataFrame, trees: int = 20) -> RandomForestClas
     Findings with equal features are one weighted example, so all of them count.
     """
     examples = labelled.groupBy(*FEATURES, F.col("is_secret").cast("double").alias("label")).agg(F.count("*").cast("double").alias("weight"))
-    examples = cut(examples.where("label is not null").coalesce(1))
+    examples = checkpointed(examples.where("label is not null").coalesce(1))
     if examples.select("label").distinct().count() < 2:
         return None
     inputs = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.llm.common import cut, whole_groups
+from tickwise.llm.common import whole_groups
 from tickwise.llm.components import connected_components
+from tickwise.session import checkpointed
 
 #: Most fingerprints that one BK-tree holds; larger shards are split by further bits.
 TREE_SIZE = 20_000
@@ -126,7 +127,7 @@ def _shards(codes: DataFrame, radius: int) -> Iterator[DataFrame]:
             "low": F.expr(f"cast(width * band div {bands} as int)"),
             "high": F.expr(f"cast(width * (band + 1) div {bands} as int)"),
         })
-        rows = cut(rows.select(
+        rows = checkpointed(rows.select(
             "code", "doc",
             F.expr("xxhash64(shard, band, shiftrightunsigned(rest, low) & (shiftleft(1L, high - low) - 1))").alias("shard"),
             F.expr("if(high = 64, 0L, shiftleft(shiftrightunsigned(rest, high), low)) | (rest & (shiftleft(1L, low) - 1))").alias("rest"),
@@ -166,8 +167,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     are dealt into shards in which all near pairs meet, each shard grows one BK-tree, and a
     search follows only edges within the radius. A tree yields one link per code, not pairs.
     """
-    found = cut(fingerprints(docs, shingle_words))
-    codes = cut(found.groupBy("code").agg(F.min("doc_id").cast("long").alias("doc")))
+    found = checkpointed(fingerprints(docs, shingle_words))
+    codes = checkpointed(found.groupBy("code").agg(F.min("doc_id").cast("long").alias("doc")))
     links = None
     for shards in _shards(codes.where("doc is not null"), max_bits):
         more = _links(shards, max_bits)

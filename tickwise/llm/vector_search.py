@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import cut
+from tickwise.session import checkpointed
+
 
 #: About so many queries go through the codes in one pass; they are what is broadcast.
 QUERY_BLOCK = 4_096
@@ -111,7 +112,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
         sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
         return df.where(F.col("vec_id").isNotNull() & sound).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
 
-    index, queries = cut(one_bit_codes(usable(vectors))), cut(usable(queries))
+    index, queries = checkpointed(one_bit_codes(usable(vectors))), checkpointed(usable(queries))
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     found = None
     for block in range(blocks):

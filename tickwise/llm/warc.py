@@ -16,8 +16,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import cut
-from tickwise.session import scratch_path
+from tickwise.session import checkpointed, scratch_path
 
 #: Captures in a compressed index block; the directory has one entry for each block.
 BLOCK_CAPTURES = 3_000
@@ -136,7 +135,7 @@ def write_archives(pages: DataFrame, root: str, date: str, min_revisit_bytes: in
                 out.close()
 
     _make(root)
-    return cut(rows.mapInArrow(run, CAPTURE))
+    return checkpointed(rows.mapInArrow(run, CAPTURE))
 
 
 def _make(root: str) -> None:
@@ -177,7 +176,7 @@ def write_index(captures: DataFrame, root: str) -> DataFrame:
 
     shards = min(SHARDS, max(1, -(-captures.count() // SHARD_CAPTURES)))
     ordered = captures.repartitionByRange(shards, "url_key", "page_id").sortWithinPartitions("url_key", "page_id")
-    return cut(ordered.mapInArrow(run, "shard string, first_key string, last_key string"))
+    return checkpointed(ordered.mapInArrow(run, "shard string, first_key string, last_key string"))
 
 
 def look_up(urls: DataFrame, shards: DataFrame, root: str) -> DataFrame:
