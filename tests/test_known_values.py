@@ -15,7 +15,7 @@ from tickwise.operators import news as nw
 from tickwise.operators.ticks import canonicalize_ticks
 from tickwise.plans import store_jobs as st
 from tickwise.plans.market_jobs import load_snapshot
-from tickwise.sources.store import read_stored, replace_parts, upsert
+from tickwise.sources.store import compact, read_stored, replace_parts, upsert
 
 START = datetime(2025, 2, 3)
 
@@ -115,3 +115,13 @@ def test_readers_switch_between_whole_versions(spark):
     assert set(before.where("k = 'b'").inputFiles()) & set(after.inputFiles())
     replace_parts(spark, root, first.limit(0), day, drop=["2025-02-03"])
     assert [r["k"] for r in read_stored(spark, root, first).collect()] == ["b"]
+
+
+def test_compacting_changes_nothing_for_readers(spark):
+    root = tempfile.mkdtemp(prefix="tickwise-test-", dir="/tmp")
+    rows = spark.createDataFrame([("a", "x", 1), ("a", "y", 3), ("b", "y", 2), ("a", "z", 2)], "k string, batch string, seq long")
+    replace_parts(spark, root, rows, F.col("batch"))
+    for _ in range(2):  # with a batch delivered again in between
+        assert {tuple(r) for r in compact(spark, root, rows, ["k"], ["seq"]).collect()} == {("a", "y", 3), ("b", "y", 2)}
+        replace_parts(spark, root, rows.where("batch = 'y'"), F.col("batch"))
+    assert read_stored(spark, root, rows).count() == 4

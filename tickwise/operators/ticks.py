@@ -12,12 +12,12 @@ TICK_COLUMNS = [
 ]
 
 
-def decoded_prices(quotes: DataFrame) -> DataFrame:
+def decoded_prices(quotes: DataFrame, *keep: str) -> DataFrame:
     """Map both price-message dialects onto the canonical tick fields, one row per message.
 
     Producer rows fill ``price_usd`` and friends, listing rows fill ``current_price``
     and friends. A NULL or zero producer field falls through to the listing field,
-    then to 0. Rows without a usable symbol are dropped.
+    then to 0. Rows without a usable symbol are dropped. ``keep`` names further columns.
     """
     return (
         quotes.select(
@@ -30,6 +30,7 @@ def decoded_prices(quotes: DataFrame) -> DataFrame:
             first_nonzero("market_cap_usd", "market_cap", F.lit(0.0)).alias("market_cap"),
             first_nonzero("change_24h", "price_change_percentage_24h", F.lit(0.0)).alias("change_pct_24h"),
             F.col("price_eur").cast("double").alias("price_eur"),
+            *keep,
         )
         .where(F.col("symbol").isNotNull())
     )
@@ -38,8 +39,7 @@ def decoded_prices(quotes: DataFrame) -> DataFrame:
 def latest_version(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Keep, per key, the row that is largest in ``order`` (last write wins).
 
-    Runs as a hash aggregate with ``max_by``, which combines partially on the map
-    side, so repeated copies and re-sent versions shrink before the shuffle and no
+    An aggregate with ``max_by`` combines partially on the map side, so repeated copies and re-sent versions shrink before the shuffle and no
     key group is ever collected into one task.
     """
     rest = [c for c in df.columns if c not in keys]

@@ -46,23 +46,35 @@ def replace_parts(spark: SparkSession, root: str, rows: DataFrame, by: Column |
     ``by``: what partitions the table, a date or a plain word; without one the rows
     replace the whole table. Partitions that neither ``rows`` nor ``drop`` name stay untouched.
     """
-    number, folders = _version(spark, root)
     data = f"{root}/data/load={uuid.uuid4().hex[:12]}"
     if by is None:
         rows.write.parquet(data)
-        folders = {"all": data}
+        number, folders = _version(spark, root)[0], {"all": data}
     else:
-        for part in drop or []:
-            folders.pop(part, None)
         # Small partitions go to one file, large ones are split.
         rows.withColumn("_part", _part(by)).hint("rebalance", F.col("_part")).write.partitionBy("_part").parquet(data)
         written = _parts(spark, data)
+        # Only now, so that partitions that others stored meanwhile stay.
+        number, folders = _version(spark, root)
+        folders = {part: folder for part, folder in folders.items() if part not in (drop or [])}
         folders |= {part: f"{data}/_part={part}" for part in written}
     # A table without partitions still has a version, so that it counts as empty.
     entries = [*folders.items()] or [("", "")]
     spark.createDataFrame(entries, VERSION).coalesce(1).write.parquet(f"{root}/versions/version={number + 1}")
 
 
+def compact(spark: SparkSession, root: str, like: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Merge all partitions into one with a row per key, the one largest in ``order``.
+
+    Partitions that arrive meanwhile stay beside it, and readers switch in one step. A reader who
+    takes the newest row per key sees the same before and after. Returns the table as it now is.
+    """
+    parts = [*_version(spark, root)[1]]
+    merged = latest_version(read_stored(spark, root, like, parts), keys, order)
+    replace_parts(spark, root, merged.select(*like.columns), F.lit("compacted"), drop=parts)
+    return read_stored(spark, root, like)
+
+
 def _part(by: Column) -> Column:
     return F.coalesce(by.cast("string"), F.lit("none"))
 
