@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.llm.spans import replace_spans
-from tickwise.session import scratch_path
+from tickwise.session import checkpointed, scratch_path
 
 #: A random number for each byte, from which the gear hash rolls.
 GEAR = np.random.default_rng(1).integers(0, 2**32, 256, np.uint32)
 #: A chunk ends at one in so many ends of words, on average.
 WORDS_IN_CHUNK = 4
+#: A chunk that is one of so many or more frequent isn't shuffled.
+FREQUENT = 5_000
 
 
 def cut_points(data: np.ndarray) -> np.ndarray:
@@ -73,20 +75,29 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     equal. Null and empty texts and rows without a doc_id have no passages; repeated rows count
     once.
 
-    A chunk's smallest and largest document are found by partial sums, so a chunk that very many
-    documents share is a few rows to the shuffle.
+    A chunk's smallest and largest document are found by partial sums. The most frequent chunks are
+    then broadcast to their documents, so none of them gathers in one task.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "chunks")
     chunk_documents(docs.where("doc_id is not null")).write.parquet(path)
     chunks = spark.read.parquet(path)
-    shared = chunks.select("doc_id", F.explode("digests").alias("digest")).groupBy("digest").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
-    ).where("first != last").drop("last")
-    each = chunks.select("doc_id", "text_hash", F.posexplode(F.arrays_zip(
-        "digests", "ends", "words", F.concat(F.array(F.lit(0)), "ends").alias("starts"),
-    )).alias("nth", "c")).select("doc_id", "text_hash", "nth", "c.*").where("digests is not null")
-    each = each.withColumnsRenamed({"digests": "digest", "starts": "start", "ends": "end"})
-    found = each.join(shared, "digest").drop("digest").repartition("doc_id", "text_hash").dropDuplicates(["doc_id", "text_hash", "nth"])
+    counted = chunks.select("doc_id", F.explode("digests").alias("digest")).groupBy("digest").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")
+    )
+    total = chunks.agg(F.sum(F.size("digests"))).first()[0] or 0
+    # Fewer than FREQUENT chunks can each be more than a FREQUENTth of all; they are broadcast.
+    frequent = checkpointed(counted.where(F.col("n") > total / FREQUENT).select("digest", "first", "last"))
+    shared = counted.where("first != last").select("digest", "first")
+    # A chunk's number and words share one field: these rows are by far the most that is shuffled.
+    packed = F.transform(F.arrays_zip("digests", "words"), lambda c, i: F.struct(
+        c["digests"].alias("digest"), F.shiftleft(i.cast("long"), 32).bitwiseOR(c["words"].cast("long")).alias("place"),
+    ))
+    each = chunks.select("doc_id", "text_hash", F.explode(packed).alias("c")).select("doc_id", "text_hash", "c.*")
+    found = each.join(F.broadcast(frequent), "digest", "left_anti").join(shared, "digest").unionByName(
+        each.join(F.broadcast(frequent.where("first != last").drop("last")), "digest")
+    )
+    found = found.drop("digest").repartition("doc_id", "text_hash").dropDuplicates(["doc_id", "text_hash", "place"])
+    found = found.select("doc_id", "text_hash", "first", F.shiftright("place", 32).alias("nth"), F.expr("place & 4294967295").alias("words"))
 
     def run(flag: str) -> Column:
         """The same number for neighbouring chunks that are equal in ``flag``."""
@@ -97,9 +108,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     found = found.withColumn("run", run("earlier"))
     words = F.sum("words").over(Window.partitionBy("doc_id", "text_hash", "earlier", "run"))
     found = found.withColumn("repeats", F.col("earlier") & (words >= min_words)).withColumn("run", run("repeats"))
-    return found.groupBy("doc_id", "text_hash", "repeats", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.max("first").alias("first_doc_id")
-    ).where(F.col("n_words") >= min_words).drop("run")
+    runs = found.groupBy("doc_id", "text_hash", "repeats", "run").agg(
+        F.min("nth").cast("int").alias("from"), F.max("nth").cast("int").alias("to"), F.sum("words").alias("n_words"), F.max("first").alias("first_doc_id")
+    ).where(F.col("n_words") >= min_words)
+    ends = chunks.select("doc_id", "text_hash", "ends").dropDuplicates(["doc_id", "text_hash"])
+    return runs.join(ends, ["doc_id", "text_hash"]).select(
+        "doc_id", "text_hash", F.coalesce(F.when(F.col("from") > 0, F.get("ends", F.col("from") - 1)), F.lit(0)).alias("start"),
+        F.get("ends", F.col("to")).alias("end"), "n_words", "first_doc_id", "repeats",
+    )
 
 
 def remove_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
