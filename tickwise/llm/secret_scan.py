@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from tickwise.llm.spans import pattern_matches
 from tickwise.session import checkpointed
 
-#: What may be a credential: a value after a telling name, a key of a known form, the head of a
-#: private key, or any long run of letters and digits.
+#: What may be a credential: a value after a telling name, a key of a known form, a private key
+#: up to its END line (or its lines of base64, if that is missing), or any long run of letters and digits.
 PATTERNS = {
     "assigned": r"(?i)(?:passw(?:or)?d|pwd|secret|token|api[_-]?key|access[_-]?key|auth)[\"']?\s{0,3}[:=]\s{0,3}[\"']?[^\s\"']{8,}+",
     "key": r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{10,}+)",
-    "private": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----",
+    "private": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)*+)",
     "run": r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+",
 }
 #: Words that fill places where a credential would stand, or that credentials rarely hold.
 DICTIONARY = ["example", "sample", "test", "dummy", "changeme", "placeholder", "your", "here", "password", "secret", "token", "the", "and", "tion", "ing", "ment"]
+#: A folder's name, a drive or a URL. Base64 has slashes too, but hardly a plain word before one.
+PATH = r"(?:^|[/~.])[a-z_.-]{2,}/|^[A-Za-z]:\\|://"
 FEATURES = ["length", "transitions", "digits", "coverage", "in_path", "named", "doubted", "known_form"]
 
 
@@ -40,15 +43,17 @@ def secret_candidates(docs: DataFrame) -> DataFrame:
     def share(kept: str) -> Column:
         return F.round(F.length(F.regexp_replace("value", kept, "")) / size, 1)
 
+    named = (F.col("kind") == "assigned") | F.lower("before").rlike(r"(pass|pwd|secret|token|key|auth|credential)[a-z_]*[\"']?\s*[:=]?\s*[\"']?$")
     features = {
         "length": F.least(size, F.lit(64)),
         # Runs of small letters, capitals, digits and other marks.
         "transitions": F.round(F.length(F.regexp_replace("value", "[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+", "#")) / size, 1),
         "digits": share("[^0-9]"),
         "coverage": F.round(1 - F.length(F.regexp_replace(F.lower("value"), "|".join(DICTIONARY), "")) / size, 1),
-        "in_path": F.col("value").rlike("/.*/") | F.col("before").rlike(r"[/\\.@][^\s]*$"),
-        "named": (F.col("kind") == "assigned") | F.lower("before").rlike(r"(pass|pwd|secret|token|key|auth|credential)[a-z_]*[\"']?\s*[:=]?\s*[\"']?$"),
-        "doubted": F.lower("before").rlike("example|sample|sha|md5|commit|hash|uuid"),
+        # Before a name, as in settings.password or ?token, such marks say nothing about the value.
+        "in_path": F.col("value").rlike(PATH) | (~named & F.col("before").rlike(r"[/\\.@][^\s]*$")),
+        "named": named,
+        "doubted": F.lower("before").rlike(r"(?<!\p{L})(?:example|sample|sha-?[0-9]*|md5|commit|hash|checksum|uuid)(?!\p{L})"),
         "known_form": F.col("kind").isin("key", "private"),
     }
     found = found.withColumns({c: F.coalesce(x.cast("double"), F.lit(0.0)) for c, x in features.items()})
