@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, by content-defined chunks."""
+"""Passages that repeat across documents, by windows of words that open at content-defined cuts."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,9 +16,9 @@ from tickwise.session import checkpointed, scratch_path
 
 #: A random number for each byte, from which the gear hash rolls.
 GEAR = np.random.default_rng(1).integers(0, 2**32, 256, np.uint32)
-#: A chunk ends at one in so many ends of words, on average.
+#: A cut is at one in so many ends of words, on average.
 WORDS_IN_CHUNK = 4
-#: A chunk that is one of so many or more frequent isn't shuffled.
+#: A window that is one of so many or more frequent isn't shuffled.
 FREQUENT = 5_000
 
 
@@ -37,28 +37,43 @@ def cut_points(data: np.ndarray) -> np.ndarray:
     return np.unique(np.r_[ends, len(data)]) if len(data) else ends
 
 
-def chunk_documents(docs: DataFrame) -> DataFrame:
-    """Each text's chunks: ``digests``, ``ends`` (in characters) and ``words`` as arrays, in order."""
+def text_windows(text: bytes, words: int) -> tuple[list[int], list[int], np.ndarray, np.ndarray]:
+    """Windows of ``words`` words that open at cut points: digests, first words, starts and ends in bytes.
+
+    One more window opens at the text's beginning and one ends at its end, so that equal texts
+    are covered whole. A window has the white space before it.
+    """
+    data, pieces = np.frombuffer(text, np.uint8), text.split()
+    if len(pieces) < words:
+        return [], [], np.empty(0, np.int64), np.empty(0, np.int64)
+    space = np.r_[(data == 32) | ((data >= 9) & (data <= 13)), True]
+    ends = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    at = np.r_[0, np.searchsorted(ends, cut_points(data)[:-1], side="right"), len(pieces) - words]
+    at = np.unique(at[at <= len(pieces) - words])
+    ends[-1] = len(data)
+    digests = [xxhash.xxh3_64_intdigest(b" ".join(pieces[i:i + words])) - 2**63 for i in at.tolist()]
+    return digests, at.tolist(), np.where(at > 0, ends[at - 1], 0), ends[at + words - 1]
+
+
+def window_documents(docs: DataFrame, words: int) -> DataFrame:
+    """Each text's windows: ``digests``, ``at`` (first word), ``starts`` and ``ends`` (in characters) as arrays, in order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            digests, all_ends, all_words = [], [], []
+            columns = [], [], [], []
             for text in b.column("text").cast(pa.binary()) if b.num_rows else ():
                 text = text.as_py() or b""
-                data = np.frombuffer(text, np.uint8)
-                cuts = cut_points(data).tolist()
-                pieces = [text[i:j].split() for i, j in zip([0, *cuts], cuts)]
-                digests.append([xxhash.xxh3_64_intdigest(b" ".join(p)) - 2**63 for p in pieces])
-                all_words.append([len(p) for p in pieces])
-                characters = np.cumsum((data & 0xC0) != 0x80)
-                all_ends.append([int(characters[c - 1]) for c in cuts])
+                digests, at, starts, ends = text_windows(text, words)
+                characters = np.r_[0, np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)]
+                for column, values in zip(columns, (digests, at, characters[starts], characters[ends])):
+                    column.append(values)
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), b.column("text_hash"), *(pa.array(x, pa.list_(t)) for x, t in ((digests, pa.int64()), (all_ends, pa.int32()), (all_words, pa.int32())))],
-                ["doc_id", "text_hash", "digests", "ends", "words"],
+                [b.column("doc_id"), b.column("text_hash"), *(pa.array(x, pa.list_(t)) for x, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int32())))],
+                ["doc_id", "text_hash", "digests", "at", "starts", "ends"],
             )
 
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("text_hash", T.LongType())])
-    for name, kind in (("digests", T.LongType()), ("ends", T.IntegerType()), ("words", T.IntegerType())):
+    for name, kind in (("digests", T.LongType()), ("at", T.IntegerType()), ("starts", T.IntegerType()), ("ends", T.IntegerType())):
         schema.add(name, T.ArrayType(kind))
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)
 
@@ -67,54 +82,49 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Find passages that occur in several documents, whatever stands around them.
 
     ``docs``: ``doc_id`` and ``text``. Returns a row for every occurrence: ``doc_id``, ``text_hash``,
-    ``start`` and ``end`` in characters, ``n_words``, ``first_doc_id`` and ``repeats``. A passage is a
-    row of neighbouring chunks that other documents have too, with ``min_words`` words or more;
-    the words at its edges that fall into mixed chunks aren't counted, so ``min_words`` of 20
-    finds nearly all repeats of 50 words. ``repeats`` says that all of it stands in documents with
-    smaller ids, ``first_doc_id`` at most, so that it can go; else it is a first occurrence. White space is taken as
-    equal. Null and empty texts and rows without a doc_id have no passages; repeated rows count
-    once.
-
-    A chunk's smallest and largest document are found by partial sums. The most frequent chunks are
+    ``start`` and ``end`` in characters, ``n_words``, ``first_doc_id`` and ``repeats``. A passage is made of
+    windows of ``min_words`` words that overlap or touch, each of which another document has in the
+    same order. Windows open at content-defined cuts, so ``min_words`` of 20 finds nearly all repeats
+    of 50 words, less a few words at their edges. ``repeats`` says that every window stands in a
+    document with a smaller id, ``first_doc_id`` at most, so that the passage can go; else it is a
+    first occurrence, which may share its edges with a repeat. White space is taken as equal. Null
+    and empty texts and rows without a doc_id have no passages; repeated rows count once.
+
+    A window's smallest and largest document are found by partial sums. The most frequent windows are
     then broadcast to their documents, so none of them gathers in one task.
     """
-    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "chunks")
-    chunk_documents(docs.where("doc_id is not null")).write.parquet(path)
-    chunks = spark.read.parquet(path)
-    counted = chunks.select("doc_id", F.explode("digests").alias("digest")).groupBy("digest").agg(
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "windows")
+    window_documents(docs.where("doc_id is not null"), min_words).write.parquet(path)
+    windows = spark.read.parquet(path)
+    counted = windows.select("doc_id", F.explode("digests").alias("digest")).groupBy("digest").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")
     )
-    total = chunks.agg(F.sum(F.size("digests"))).first()[0] or 0
-    # Fewer than FREQUENT chunks can each be more than a FREQUENTth of all; they are broadcast.
+    total = windows.agg(F.sum(F.size("digests"))).first()[0] or 0
+    # Fewer than FREQUENT windows can each be more than a FREQUENTth of all; they are broadcast.
     frequent = checkpointed(counted.where(F.col("n") > total / FREQUENT).select("digest", "first", "last"))
     shared = counted.where("first != last").select("digest", "first")
-    # A chunk's number and words share one field: these rows are by far the most that is shuffled.
-    packed = F.transform(F.arrays_zip("digests", "words"), lambda c, i: F.struct(
-        c["digests"].alias("digest"), F.shiftleft(i.cast("long"), 32).bitwiseOR(c["words"].cast("long")).alias("place"),
+    # A window's number and first word share one field: these rows are by far the most that is shuffled.
+    packed = F.transform(F.arrays_zip("digests", "at"), lambda w, i: F.struct(
+        w["digests"].alias("digest"), F.shiftleft(i.cast("long"), 32).bitwiseOR(w["at"].cast("long")).alias("place"),
     ))
-    each = chunks.select("doc_id", "text_hash", F.explode(packed).alias("c")).select("doc_id", "text_hash", "c.*")
+    each = windows.select("doc_id", "text_hash", F.explode(packed).alias("w")).select("doc_id", "text_hash", "w.*")
     found = each.join(F.broadcast(frequent), "digest", "left_anti").join(shared, "digest").unionByName(
         each.join(F.broadcast(frequent.where("first != last").drop("last")), "digest")
     )
     found = found.drop("digest").repartition("doc_id", "text_hash").dropDuplicates(["doc_id", "text_hash", "place"])
-    found = found.select("doc_id", "text_hash", "first", F.shiftright("place", 32).alias("nth"), F.expr("place & 4294967295").alias("words"))
-
-    def run(flag: str) -> Column:
-        """The same number for neighbouring chunks that are equal in ``flag``."""
-        return F.col("nth") - F.row_number().over(Window.partitionBy("doc_id", "text_hash", flag).orderBy("nth"))
-
-    # Short phrases are shared by chance; a row of chunks known from earlier documents isn't.
-    found = found.withColumn("earlier", F.col("first") < F.col("doc_id"))
-    found = found.withColumn("run", run("earlier"))
-    words = F.sum("words").over(Window.partitionBy("doc_id", "text_hash", "earlier", "run"))
-    found = found.withColumn("repeats", F.col("earlier") & (words >= min_words)).withColumn("run", run("repeats"))
+    found = found.select(
+        "doc_id", "text_hash", "first", (F.col("first") < F.col("doc_id")).alias("repeats"),
+        F.shiftright("place", 32).cast("int").alias("nth"), F.expr("place & 4294967295").alias("at"),
+    )
+    in_order = Window.partitionBy("doc_id", "text_hash", "repeats").orderBy("nth")
+    opens = F.coalesce(F.col("at") > F.lag("at").over(in_order) + min_words, F.lit(True))
+    found = found.withColumn("opens", opens.cast("int")).withColumn("run", F.sum("opens").over(in_order))
     runs = found.groupBy("doc_id", "text_hash", "repeats", "run").agg(
-        F.min("nth").cast("int").alias("from"), F.max("nth").cast("int").alias("to"), F.sum("words").alias("n_words"), F.max("first").alias("first_doc_id")
-    ).where(F.col("n_words") >= min_words)
-    ends = chunks.select("doc_id", "text_hash", "ends").dropDuplicates(["doc_id", "text_hash"])
-    return runs.join(ends, ["doc_id", "text_hash"]).select(
-        "doc_id", "text_hash", F.coalesce(F.when(F.col("from") > 0, F.get("ends", F.col("from") - 1)), F.lit(0)).alias("start"),
-        F.get("ends", F.col("to")).alias("end"), "n_words", "first_doc_id", "repeats",
+        F.min("nth").alias("from"), F.max("nth").alias("to"), (F.max("at") - F.min("at") + min_words).alias("n_words"), F.max("first").alias("first_doc_id")
+    )
+    places = windows.select("doc_id", "text_hash", "starts", "ends").dropDuplicates(["doc_id", "text_hash"])
+    return runs.join(places, ["doc_id", "text_hash"]).select(
+        "doc_id", "text_hash", F.get("starts", F.col("from")).alias("start"), F.get("ends", F.col("to")).alias("end"), "n_words", "first_doc_id", "repeats",
     )
 
 
