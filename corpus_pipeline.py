@@ -20,10 +20,15 @@ from tickwise.session import scratch_path
 from tickwise.sources.tables import read_table
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is among ``ids``; a null id matches a null id."""
-    ids = ids.select(F.struct("doc_id").alias("kept_id")).distinct()
-    return docs.join(ids, F.struct(docs["doc_id"]).eqNullSafe(ids["kept_id"]), "left_semi")
+def _by_text(docs: DataFrame) -> DataFrame:
+    """Every text under its own hash as ``doc_id``, since ids may be null or stand for several texts."""
+    return docs.select(F.xxhash64("text").alias("doc_id"), "text")
+
+
+def _only(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose text is among ``texts``, given by hash as ``_by_text`` does."""
+    kept = texts.select(F.col("doc_id").alias("kept_text")).distinct()
+    return docs.join(kept, F.xxhash64(docs["text"]) == kept["kept_text"], "left_semi")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,19 +36,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     A low score is no reason to drop: short and mixed texts have one too.
     """
-    found = detect_language(docs, train_language_model(docs))
+    found = detect_language(_by_text(docs), train_language_model(docs))
     return _only(docs, found.where("lang_pred != 'und'"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once."""
-    groups = near_duplicate_groups(docs, shingle_words=3, max_bits=3)
-    return _only(docs, groups.where("doc_id <=> component_id")).dropDuplicates(["doc_id"])
+    """Keep one document of each near-duplicate group, that with the smallest id; a null id comes last."""
+    groups = near_duplicate_groups(_by_text(docs).distinct(), shingle_words=3, max_bits=3).select(F.col("doc_id").alias("text_hash"), "component_id")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash")).join(groups, "text_hash")
+    first = rows.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"))
+    kept = first.select(F.struct("first.doc_id", "first.text_hash").alias("kept"))
+    row = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
+    found = docs.join(kept, row.eqNullSafe(kept["kept"]), "left_semi")
+    return found.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark windows."""
-    found = find_contamination(docs, read_table(spark, tables_dir, "benchmark"), window_words=13, min_share=0.05)
+    found = find_contamination(_by_text(docs), read_table(spark, tables_dir, "benchmark"), window_words=13, min_share=0.05)
     return _only(docs, found.where("not contaminated"))
 
 

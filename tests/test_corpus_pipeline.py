@@ -1,0 +1,32 @@
+"""Stages of the corpus pipeline on small made-up documents."""
+
+from __future__ import annotations
+
+import random
+
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string, lang string"
+
+
+def prose(n: int) -> str:
+    return " ".join("".join(random.choices(["the", "ing", "tion", "and", "er"], k=3)) for _ in range(n))
+
+
+def test_only_near_duplicates_are_dropped(spark):
+    random.seed(1)
+    a, b, c, d, e = (prose(80) for _ in range(5))
+    # Texts without an id, two texts under one id, and copies of some under other ids.
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (2, d), (3, e), (3, e), (4, a)]
+    got = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame([(i, t, "en") for i, t in rows], SCHEMA), "")
+    assert got.columns == ["doc_id", "text", "lang"]
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in got.collect()) == sorted([(0, b), (1, c), (1, d), (3, e), (4, a)])
+
+
+def test_leaks_are_dropped_by_text(spark, tmp_path):
+    random.seed(2)
+    clean, leak = prose(80), prose(80)
+    spark.createDataFrame([("x", leak)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, t, "en") for i in (None, 1) for t in (clean, leak)], SCHEMA)
+    got = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert [r["text"] for r in got] == [clean, clean]
