@@ -23,17 +23,18 @@ STRICT = {
 #: Looser forms that may overlap the strict ones: parts of longer runs, spelt-out or spaced
 #: addresses, and numbers without an international prefix.
 LOOSE = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:@|[(\[]at[)\]]) ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]++)++",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@| @ | ?[(\[]at[)\]] ?)[A-Za-z0-9-]++(?:(?:\.| \. | ?[(\[]dot[)\]] ?)[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])",
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
-    "phone": r"(?<![0-9])\+?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]\(?[0-9]{2,4}\)?){2,4}(?![0-9])",
+    "phone": r"(?<![0-9])(?<![0-9][ .-])\+?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]\(?[0-9]{2,4}\)?){2,4}(?![ .-]?\(?[0-9])",
 }
+DATE = r"^(?:19|20)[0-9]{2}[ .-][0-9]{2}[ .-][0-9]{2}(?![0-9])|^[0-9]{2}[ .-][0-9]{2}[ .-](?:19|20)[0-9]{2}(?![0-9])"
 #: Words that announce each kind.
 CUES = {
     "email": "mail|contact|write|@", "ip": "ip|host|server|address", "card": "card|visa|carte|karte|tarjeta|credit",
     "phone": "tel|phone|call|mobile|fax",
 }
-FEATURES = ["kind_no", "digits", "length", "marks", "checksum", "parts_fit", "plus", "joined_before", "joined_after", "cue"]
+FEATURES = ["kind_no", "digits", "length", "marks", "checksum", "parts_fit", "in_row", "joined_before", "joined_after", "cue"]
 
 
 def _digits(text: str) -> Column:
@@ -67,38 +68,45 @@ def _candidates(docs: DataFrame) -> DataFrame:
     found = found.withColumns({"checksum": n.between(13, 19) & _luhn("number"), "parts_fit": _parts_fit("found")})
     valid = F.when(F.col("kind") == "email", True).when(F.col("kind") == "ip", F.col("parts_fit"))
     valid = valid.when(F.col("kind") == "card", F.col("checksum")).when(F.col("kind") == "phone", n.between(9, 15))
+    # Dates and cuts of longer rows of numbers are no phone numbers.
+    in_row = F.col("before").rlike("[0-9][ .-]?$") | F.col("after").rlike("^[ .-]?[0-9]") | F.col("found").rlike(DATE)
+    fits = F.when(F.col("kind") == "email", F.col("found").rlike("[A-Za-z]{2,}$")).when(F.col("kind") == "phone", valid & ~in_row).otherwise(valid)
     cue = F.coalesce(*(F.when(F.col("kind") == k, F.lower("before").rlike(words)) for k, words in CUES.items()))
     return found.withColumns({
-        "valid": F.coalesce(valid, F.lit(False)),
+        "valid": F.coalesce(valid, F.lit(False)), "fits": F.coalesce(fits, F.lit(False)),
         "kind_no": F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")), "digits": n, "length": F.least(F.length("found"), F.lit(40)),
-        "marks": F.length(F.regexp_replace("found", "[0-9A-Za-z]", "")), "plus": F.col("found").startswith("+"),
+        "marks": F.length(F.regexp_replace("found", "[0-9A-Za-z]", "")), "in_row": in_row,
         "joined_before": F.col("before").rlike(r"[\p{L}0-9=_]$"), "joined_after": F.col("after").rlike(r"^[\p{L}0-9_]"), "cue": cue,
     }).withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURES})
 
 
-def train_pii_model(loose: DataFrame, min_precision: float = 0.98) -> tuple[GBTClassificationModel, float] | None:
-    """Boosted trees that tell valid candidates by format and context, and their threshold.
+def train_pii_model(loose: DataFrame, min_precision: float = 0.98) -> tuple[GBTClassificationModel, dict[int, float]] | None:
+    """Boosted trees that tell valid candidates by format and context, and a threshold for each kind.
 
-    ``loose``: candidates with FEATURES and ``label`` (1 where a strict rule confirms the span).
-    Equal feature rows are one weighted example, so all candidates count and the training
-    table stays small. The threshold is the lowest score from which on ``min_precision`` of the
-    candidates are confirmed. None if one of the labels is missing or no score is good enough.
+    ``loose``: candidates with FEATURES and ``label``: 1 where a strict rule confirms the span, 0 where
+    a check fails, null where neither says anything. Equal feature rows are one weighted example, so
+    all candidates count and the training table stays small. A kind's threshold lies below the lowest
+    score from which on ``min_precision`` of its labelled candidates are right, halfway to the next
+    one; kinds without confirmed candidates have none. None if one of the labels is missing.
     """
-    examples = checkpointed(loose.groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("weight")).coalesce(1))
+    examples = loose.where("label is not null").groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("weight"))
+    examples = checkpointed(examples.coalesce(1))
     if examples.select("label").distinct().count() < 2:
         return None
     inputs = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
     model = GBTClassifier(labelCol="label", weightCol="weight", maxDepth=3, maxIter=10, stepSize=0.3, seed=7).fit(inputs)
-    by_score = model.transform(inputs).groupBy(F.round(vector_to_array("probability")[1], 3).alias("score")).agg(
+    by_score = model.transform(inputs).groupBy("kind_no", F.round(vector_to_array("probability")[1], 3).alias("score")).agg(
         F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("right")
-    ).orderBy(F.desc("score")).collect()
-    n = right = 0.0
-    threshold = None
-    for r in by_score:
-        n, right = n + r["n"], right + r["right"]
-        if right >= min_precision * n:
-            threshold = r["score"] - 0.0005
-    return None if threshold is None else (model, threshold)
+    ).orderBy("kind_no", F.desc("score")).collect()
+    thresholds = {}
+    for kind in {r["kind_no"] for r in by_score if r["right"]}:
+        rows, n, right = [r for r in by_score if r["kind_no"] == kind], 0.0, 0.0
+        thresholds[int(kind)] = 1.1  # above all scores
+        for r, following in zip(rows, [*rows[1:], None]):
+            n, right = n + r["n"], right + r["right"]
+            if right >= min_precision * n:
+                thresholds[int(kind)] = (r["score"] + following["score"]) / 2 if following else 0.0
+    return model, thresholds
 
 
 def personal_spans(docs: DataFrame, min_precision: float = 0.98) -> DataFrame:
@@ -114,24 +122,27 @@ def personal_spans(docs: DataFrame, min_precision: float = 0.98) -> DataFrame:
     same = Window.partitionBy(*key, "kind", "start", "end")
     up_to, onwards = (Window.partitionBy(*key).orderBy("start").rangeBetween(*x) for x in ((Window.unboundedPreceding, 0), (0, Window.unboundedFollowing)))
     spans = found.where(F.col("kind").isNotNull()).withColumns({
-        "label": F.max(strict.cast("double")).over(same),
+        "label": F.when(F.max(strict).over(same), 1.0).when(~F.col("fits"), 0.0),
         "free": (F.coalesce(F.max(F.when(strict, F.col("end"))).over(up_to), F.lit(0)) <= F.col("start"))
         & (F.coalesce(F.min(F.when(strict, F.col("start"))).over(onwards), F.col("end")) >= F.col("end")),
     })
     chosen = found.where(strict).select(*key, "kind", "start", "end", F.lit(True).alias("strict"))
     loose = spans.where(~F.col("strict"))
     model = train_pii_model(loose, min_precision)
+    # What fails its check is never added; kinds that no strict rule confirms go by the check alone.
+    scored = loose.where("free and fits").withColumn("score", F.lit(1.0))
     if model:
-        trees, threshold = model
-        scored = trees.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(loose.where("free")))
-        scored = scored.withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= threshold)
-        earlier = Window.partitionBy(*key).orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
-        in_order = Window.partitionBy(*key).orderBy("start", "end", "kind")
-        scored = scored.withColumn("opens", (F.coalesce(F.max("end").over(earlier), F.lit(0)) <= F.col("start")).cast("int"))
-        scored = scored.withColumn("cluster", F.sum("opens").over(in_order))
-        best = F.row_number().over(Window.partitionBy(*key, "cluster").orderBy(F.desc("score"), "start", F.desc("end"), "kind"))
-        added = scored.withColumn("best", best).where("best = 1").select(*key, "kind", "start", "end", F.lit(False).alias("strict"))
-        chosen = chosen.unionByName(added)
+        trees, thresholds = model
+        scored = trees.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(scored.drop("score")))
+        least = F.coalesce(*(F.when(F.col("kind_no") == k, t) for k, t in thresholds.items()), F.lit(0.0))
+        scored = scored.withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= least)
+    earlier = Window.partitionBy(*key).orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*key).orderBy("start", "end", "kind")
+    scored = scored.withColumn("opens", (F.coalesce(F.max("end").over(earlier), F.lit(0)) <= F.col("start")).cast("int"))
+    scored = scored.withColumn("cluster", F.sum("opens").over(in_order))
+    best = F.row_number().over(Window.partitionBy(*key, "cluster").orderBy(F.desc("score"), "start", F.desc("end"), "kind"))
+    added = scored.withColumn("best", best).where("best = 1").select(*key, "kind", "start", "end", F.lit(False).alias("strict"))
+    chosen = chosen.unionByName(added)
     every = found.select(*key).distinct().withColumns({c: F.lit(None).cast(t) for c, t in (("kind", "string"), ("start", "int"), ("end", "int"), ("strict", "boolean"))})
     return chosen.unionByName(every)
 
