@@ -5,13 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.llm.decontamination import find_contamination
+from tickwise.llm.fill_middle import fill_in_middle, restore_text
 from tickwise.llm.lang_id import detect_language, train_language_model
+from tickwise.llm.line_dedup import drop_shared_lines
 from tickwise.llm.packing import pack_documents
-from tickwise.llm.simhash import near_duplicate_groups
 from tickwise.llm.passages import repeated_passages
+from tickwise.llm.phrases import collocations
 from tickwise.llm.pii import find_personal_data
+from tickwise.llm.simhash import near_duplicate_groups
 from tickwise.llm.vector_search import nearest_vectors
 from tickwise.llm.warc import archive_round_trip
 from tickwise.sources.tables import read_table
@@ -59,3 +63,22 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every occurrence of a passage that stands in several documents."""
     return repeated_passages(read_table(spark, tables_dir, "documents"), min_words=20)
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines of 40 characters or more that five documents share, as a digest."""
+    found = drop_shared_lines(read_table(spark, tables_dir, "documents"), min_chars=40, min_docs=5)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 closest phrases of two to five words of each language."""
+    return collocations(read_table(spark, tables_dir, "documents"), max_words=5, min_count=100, top=2_000)
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end, and put back, as digests."""
+    found = restore_text(fill_in_middle(read_table(spark, tables_dir, "documents"), seed=7, percent=100, spm_percent=50))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"),
+    )
