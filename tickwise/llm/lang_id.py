@@ -28,6 +28,9 @@ def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 class ByteConvNet:
     """Filters over two, three and four bytes, max pooling over a window, and a softmax layer."""
 
+    #: A text goes by no learned language from this probability of the class ``und`` on, if there is one.
+    foreign_from = 1.0
+
     def __init__(self, langs: list[str], seed: int = 7):
         rng = np.random.default_rng(seed)
         self.langs = langs
@@ -102,28 +105,72 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def train_language_model(docs: DataFrame, max_examples: int = 8_000) -> ByteConvNet | None:
-    """Fit the network on one window each of about ``max_examples`` labelled documents.
+def _foreign(texts: list[str], seed: int = 7) -> list[str]:
+    """The texts as another language might look: each letter stands for a drawn one of some alphabet."""
+    rng = np.random.default_rng(seed)
+    alphabets = [range(*x) for x in ((97, 123), (0x3B1, 0x3CA), (0x430, 0x450), (0x5D0, 0x5EB), (0x627, 0x64B), (0x905, 0x93A), (0xE01, 0xE2F), (0x3042, 0x3094), (0x4E00, 0x5E00), (0xAC00, 0xBC00))]
+    found = []
+    for text in texts:
+        letters = sorted({c for c in text.lower() if c.isalpha()})
+        alphabet = alphabets[0 if rng.random() < 0.4 else rng.integers(1, len(alphabets))]
+        drawn = rng.choice(np.array(alphabet), len(letters), replace=len(letters) > len(alphabet))
+        found.append(text.lower().translate({ord(c): int(d) for c, d in zip(letters, drawn)}))
+    return found
 
-    Every language gets an equal share, drawn by a hash of the id, and the window lies at a
-    place drawn the same way. Held-out documents and those without label, id or letters are
-    left out; with none left there is no model.
-    """
-    known = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "lang", "text")
-    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(max_examples).collect()}
+
+def _examples(known: DataFrame, most: int) -> list:
+    """A window each of about ``most`` labelled texts, drawn by their ids, with an equal share for every language."""
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(most).collect()}
     if not sizes:
-        return None
+        return []
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    wanted = F.coalesce(*(F.when(F.col("lang") == k, max_examples / len(sizes) / n) for k, n in sizes.items()))
+    wanted = F.coalesce(*(F.when(F.col("lang") == k, most / len(sizes) / n) for k, n in sizes.items()))
     place = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.length("text") - WINDOW // 2, F.lit(1))) + 1
     rows = known.where(draw < wanted).where(F.col("text").rlike(r"\p{L}")).select(
         "lang", F.col("text").substr(place.cast("int"), F.lit(WINDOW)).alias("text")
-    ).limit(2 * max_examples).collect()
+    ).limit(2 * most).collect()
+    return sorted(rows, key=lambda r: (r["lang"], r["text"]))  # so that a fit doesn't depend on the tasks' order
+
+
+def train_language_model(docs: DataFrame, max_examples: int = 8_000, foreign: bool = False) -> ByteConvNet | None:
+    """Fit the network on one window each of about ``max_examples`` labelled documents.
+
+    Every language gets an equal share, drawn by a hash of the id, and the window lies at a
+    place drawn the same way. Held-out documents and those without label, id or letters are
+    left out; with none left there is no model.
+
+    With ``foreign`` the network also learns to tell texts of no learned language, from examples whose
+    letters were exchanged. How sure it must be is set on a quarter as many held-out documents, none of which it may reject.
+    """
+    labelled, kept_back = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text"), held_out(F.col("doc_id"))
+    rows = _examples(labelled.where(~kept_back), max_examples)
     if not rows:
         return None
     langs = sorted({r["lang"] for r in rows})
-    rows.sort(key=lambda r: (r["lang"], r["text"]))  # so that a fit doesn't depend on the tasks' order
-    return ByteConvNet(langs).fit([r["text"].encode() for r in rows], np.array([langs.index(r["lang"]) for r in rows]))
+    texts, labels = [r["text"] for r in rows], [langs.index(r["lang"]) for r in rows]
+    if foreign:
+        texts += _foreign(texts[::len(langs)] + texts[1::len(langs)])
+        labels += [len(langs)] * (len(texts) - len(labels))
+    model = ByteConvNet(langs + ["und"] * foreign).fit([t.encode() for t in texts], np.array(labels))
+    if foreign:
+        checked = _examples(labelled.where(kept_back), max_examples // 4)
+        known = model.predict([r["text"].encode() for r in checked])[:, -1].max() if checked else 0.0
+        model.foreign_from = float(max(0.97, (1 + known) / 2))
+    return model
+
+
+def _predicted(texts: pa.Array, model: ByteConvNet | None) -> tuple[list[str], np.ndarray]:
+    texts = texts.cast(pa.binary()).to_pylist()
+    langs, scores = ["und"] * len(texts), np.zeros(len(texts))
+    rows = [i for i, t in enumerate(texts) if t is not None] if model else []
+    if rows:
+        found = model.predict([texts[i] for i in rows])
+        foreign = found[:, -1] >= model.foreign_from if "und" in model.langs else np.zeros(len(rows), bool)
+        found = found[:, :len(model.langs) - ("und" in model.langs)]
+        scores[rows] = np.where(foreign, 0, np.clip(found.max(1), 0, 1))
+        for i, k, other in zip(rows, found.argmax(1).tolist(), foreign.tolist()):
+            langs[i] = "und" if other else model.langs[k]
+    return langs, scores
 
 
 def detect_language(docs: DataFrame, model: ByteConvNet | None) -> DataFrame:
@@ -131,24 +178,34 @@ def detect_language(docs: DataFrame, model: ByteConvNet | None) -> DataFrame:
 
     Returns a row per input row: ``doc_id``, ``held_out``, ``lang_pred`` and ``score``, the
     mean probability of that language over the text. Null texts and texts without a letter
-    are ``und`` with score 0, as are all texts without a model. Only the text is looked at.
+    are ``und`` with score 0, as are all texts without a model, and those that a model trained for
+    it takes for foreign. Only the text is looked at.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = b.column("text").cast(pa.binary()).to_pylist()
-            langs, scores = ["und"] * len(texts), np.zeros(len(texts))
-            rows = [i for i, t in enumerate(texts) if t is not None] if model else []
-            if rows:
-                found = model.predict([texts[i] for i in rows])
-                scores[rows] = np.clip(found.max(1), 0, 1)
-                for i, k in zip(rows, found.argmax(1).tolist()):
-                    langs[i] = model.langs[k]
+            langs, scores = _predicted(b.column("text"), model)
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("held_out"), pa.array(langs, pa.string()), pa.array(scores)], ["doc_id", "held_out", "lang_pred", "score"])
 
     schema = T.StructType([
         T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("held_out", T.BooleanType()),
         T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
     ])
-    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), lettered.alias("text")).mapInArrow(run, schema)
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text")).mapInArrow(run, schema)
+
+
+def keep_learned_languages(docs: DataFrame, model: ByteConvNet | None) -> DataFrame:
+    """Drop rows whose text has no letter, is null, or is foreign to a model that tells this.
+
+    Without a model every text with a letter stays. All columns stay as they are, repeated rows too.
+    """
+    rows = docs.where(F.col("text").rlike(r"\p{L}"))
+    if model is None:
+        return rows
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            langs, _ = _predicted(b.column(b.schema.names.index("text")), model)
+            yield b.filter(pa.array([x != "und" for x in langs], pa.bool_()))
+
+    return rows.mapInArrow(run, rows.schema)

@@ -112,14 +112,16 @@ class PhraseFilter:
         return (bits[place >> 6] >> (place & 63) & 1).astype(bool)
 
 
-def _runs(b: pa.RecordBatch, n: int) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words of dictionary rows, whether a run of ``n`` words begins at each and counts there, and the rows' weights."""
-    found = Words(b.column("chunk"), b.column("lang_code").to_numpy().view(np.uint64))
-    begin = found.pieces[:-1]  # every chunk is one piece
-    size = len(found.words) - n + 1
-    place = np.arange(len(found.words)) - begin[found.text]
+def _words(b: pa.RecordBatch) -> Words:
+    """Words of dictionary rows; a language's runs have codes of their own."""
+    return Words(b.column("chunk"), b.column("lang_code").to_numpy().view(np.uint64))
+
+
+def _runs(found: Words, b: pa.RecordBatch, n: int) -> np.ndarray:
+    """Whether a run of ``n`` words begins at each word of dictionary rows and counts there."""
+    place = np.arange(len(found.words)) - found.pieces[:-1][found.text]  # every chunk is one piece
     counts = (place < b.column("own").to_numpy()[found.text]) & (place + n <= np.diff(found.pieces)[found.text])
-    return found, counts[:max(size, 0)], b.column("weight").to_numpy()
+    return counts[:max(len(found.words) - n + 1, 0)]
 
 
 def frequent_runs(chunks: DataFrame, n: int, min_count: int, shorter: PhraseFilter | None) -> PhraseFilter:
@@ -127,7 +129,8 @@ def frequent_runs(chunks: DataFrame, n: int, min_count: int, shorter: PhraseFilt
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in by_bytes(batches, "chunk"):
-            found, counts, weight = _runs(b, n)
+            found, weight = _words(b), b.column("weight").to_numpy()
+            counts = _runs(found, b, n)
             if shorter and len(counts):
                 can = shorter.can_be(found.code(n - 1))
                 counts &= can[:-1] & can[1:]
@@ -151,8 +154,9 @@ def frequent_phrases(chunks: DataFrame, max_words: int, min_count: int) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in by_bytes(batches, "chunk"):
+            found, weight = _words(b), b.column("weight").to_numpy()
             for n, known in enumerate(filters, 1):
-                found, counts, weight = _runs(b, n)
+                counts = _runs(found, b, n)
                 at = np.flatnonzero(counts & known.can_be(found.code(n))) if len(counts) else np.empty(0, np.int64)
                 phrase = pc.binary_join_element_wise(*(found.words.take(pa.array(at + i)) for i in range(n)), " ")
                 rows = pa.table({"lang": b.column("lang").take(pa.array(found.text[at])), "phrase": phrase, "f": weight[found.text[at]]})
