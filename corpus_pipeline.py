@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.decontamination import find_contamination
-from tickwise.llm.lang_id import detect_language, train_language_model
+from tickwise.llm.lang_id import keep_learned_languages, train_language_model
 from tickwise.llm.packing import pack_documents
 from tickwise.llm.pii import personal_spans, redact
 from tickwise.llm.simhash import near_duplicate_groups
@@ -32,12 +32,12 @@ def _only(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any text to tell a language by.
+    """Drop documents whose text has no letters, or is in no language that the labelled ones have.
 
-    A low score is no reason to drop: short and mixed texts have one too.
+    Null and empty texts go. If no document has a label, all texts with letters stay. A low score
+    alone is no reason to drop: short and mixed texts have one too.
     """
-    found = detect_language(_by_text(docs), train_language_model(docs))
-    return _only(docs, found.where("lang_pred != 'und'"))
+    return keep_learned_languages(docs, train_language_model(docs, foreign=True))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

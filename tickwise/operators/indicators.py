@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import above, below, recursive_ema, weighted_mean
-from tickwise.operators.sequence import (
-    DEFAULT_BUCKET_SECONDS, DEFAULT_CHUNK_ROWS, chunk_window, chunked, frame, unchunk,
-)
+from tickwise.operators.sequence import DEFAULT_CHUNK_ROWS, chunk_window, chunked, frame, unchunk
 
 # EMA and the MACD signal average the current value and at most 100 earlier ones.
 EMA_HISTORY = 101
@@ -20,6 +18,8 @@ EMA_HISTORY = 101
 # over 101 prices, plus one more row for a crossover.
 FULL_HISTORY = 2 * (EMA_HISTORY - 1) + 1
 FULL_GATE = 50
+# Rows before its own that a partial-profile row looks back on: 20 differences need 21 prices.
+PARTIAL_HISTORY = 20
 
 FULL_COLUMNS = [
     "symbol", "ts", "seq", "price", "volume_24h", "change_pct_24h",
@@ -28,6 +28,9 @@ FULL_COLUMNS = [
 ]
 
 
+PARTIAL_COLUMNS = ["symbol", "ts", "seq", "price", "sma_5", "sma_20", "rsi", "volatility", "trend"]
+
+
 def _decay(span: int) -> float:
     return 1.0 - 2.0 / (span + 1.0)
 
@@ -87,14 +90,13 @@ def with_full_indicators(ch: DataFrame, fast: int = 12, slow: int = 26, signal:
     )
 
 
-def indicator_table(ticks: DataFrame, gate: int = FULL_GATE, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS, extras: dict | None = None) -> DataFrame:
+def indicator_table(ticks: DataFrame, gate: int = FULL_GATE, chunk_rows: int = DEFAULT_CHUNK_ROWS, extras: dict | None = None) -> DataFrame:
     """The builder's full indicator set, one row per tick from each symbol's ``gate``-th tick.
 
     Earlier ticks only feed history. Results do not depend on batching, chunking or
     partitioning: every value is a function of the symbol's preceding rows only.
     """
-    ch = chunked(ticks, FULL_HISTORY, chunk_rows, bucket_seconds)
+    ch = chunked(ticks, FULL_HISTORY, chunk_rows)
     out = unchunk(with_full_indicators(ch, extras=extras))
     return out.where(F.col("_n") >= gate).select(*FULL_COLUMNS, *(extras or {}).keys())
 
@@ -120,28 +122,25 @@ def with_crossings(ind: DataFrame, tolerance: float = 1e-12) -> DataFrame:
     )
 
 
-def macd_crossovers(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS, tolerance: float = 1e-12) -> DataFrame:
+def macd_crossovers(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, tolerance: float = 1e-12) -> DataFrame:
     """Ticks where MACD crosses its signal line, over every tick (before the 50-row gate)."""
-    ch = chunked(ticks, FULL_HISTORY, chunk_rows, bucket_seconds)
+    ch = chunked(ticks, FULL_HISTORY, chunk_rows)
     marked = with_crossings(with_full_indicators(ch), tolerance)
     return unchunk(marked).where(F.col("crossing").isNotNull()).select(
         "symbol", "ts", "seq", "macd", "macd_signal", F.col("crossing").alias("direction")
     )
 
 
-def indicator_table_with_crossings(ticks: DataFrame, gate: int = FULL_GATE, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def indicator_table_with_crossings(ticks: DataFrame, gate: int = FULL_GATE, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The gated indicator table plus the ``crossing`` column, in one windowed pass."""
-    ch = chunked(ticks, FULL_HISTORY, chunk_rows, bucket_seconds)
+    ch = chunked(ticks, FULL_HISTORY, chunk_rows)
     out = unchunk(with_crossings(with_full_indicators(ch)))
     return out.where(F.col("_n") >= gate).select(*FULL_COLUMNS, "crossing")
 
 
-def simple_indicators(ticks: DataFrame, gate: int = 20, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def simple_indicators(ticks: DataFrame, gate: int = 20, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """SMA 20, RSI 14, sample volatility and BUY/SELL (price vs SMA 20) from the 20th tick."""
-    ch = chunked(ticks, 20, chunk_rows, bucket_seconds)
+    ch = chunked(ticks, 20, chunk_rows)
     step = ch.select(
         "*",
         F.avg("price").over(frame(20)).alias("sma_20"),
@@ -155,54 +154,46 @@ def simple_indicators(ticks: DataFrame, gate: int = 20, chunk_rows: int = DEFAUL
     )
 
 
-def partial_indicators(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS, keep: list[str] | None = None) -> DataFrame:
+def partial_indicators(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, keep: list[str] | None = None) -> DataFrame:
     """The stream job's profile, from the first tick: windows hold what is there.
 
     SMA 5 and 20, sample volatility over 20 rows, a 20-row RSI of mean gains over mean
     losses (NULL when there are no losses), and a three-way SMA 5 / SMA 20 trend.
     """
-    ch = chunked(ticks, 20, chunk_rows, bucket_seconds)
-    diff = _diff(F.lit(None).cast("double"))
+    return unchunk(with_partial_indicators(chunked(ticks, PARTIAL_HISTORY, chunk_rows))).select(*PARTIAL_COLUMNS, *(keep or []))
+
+
+def with_partial_indicators(ch: DataFrame) -> DataFrame:
+    """Add every partial-profile column on chunked rows."""
     step = ch.select(
         "*",
         F.avg("price").over(frame(5)).alias("sma_5"),
         F.avg("price").over(frame(20)).alias("sma_20"),
         F.stddev_samp("price").over(frame(20)).alias("volatility"),
-        diff.alias("_diff"),
+        _diff(F.lit(None).cast("double")).alias("_diff"),
     )
     gain = F.avg(F.when(F.col("_diff") > 0, F.col("_diff")).when(F.col("_diff").isNotNull(), 0.0)).over(frame(20))
     loss = F.avg(F.when(F.col("_diff") < 0, -F.col("_diff")).when(F.col("_diff").isNotNull(), 0.0)).over(frame(20))
     ratio = F.try_divide(gain, F.nullif(loss, F.lit(0.0)))
-    step = step.withColumn("rsi", F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + ratio))
-    out = unchunk(step)
-    extra = keep or []
-    return out.select(
-        "symbol", "ts", "seq", "price", "sma_5", "sma_20", "rsi", "volatility",
-        F.when(above(F.col("sma_5"), F.col("sma_20")), "BULLISH")
-        .when(below(F.col("sma_5"), F.col("sma_20")), "BEARISH")
-        .otherwise("NEUTRAL").alias("trend"),
-        *extra,
-    )
+    trend = F.when(above(F.col("sma_5"), F.col("sma_20")), "BULLISH").when(below(F.col("sma_5"), F.col("sma_20")), "BEARISH")
+    return step.withColumn("rsi", F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + ratio)).withColumn("trend", trend.otherwise("NEUTRAL")).drop("_diff")
 
 
-def ema_recursive(ticks: DataFrame, span: int = 12, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def ema_recursive(ticks: DataFrame, span: int = 12, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Recursive EMA seeded with the first price of the row's 101-row window."""
-    ch = chunked(ticks, EMA_HISTORY, chunk_rows, bucket_seconds)
+    ch = chunked(ticks, EMA_HISTORY, chunk_rows)
     alpha = 2.0 / (span + 1.0)
     step = ch.withColumn("ema", recursive_ema(F.collect_list("price").over(frame(EMA_HISTORY)), alpha))
     return unchunk(step).select("symbol", "ts", "seq", "price", "ema")
 
 
-def bollinger_padded(ticks: DataFrame, n: int = 20, k: float = 2.0, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def bollinger_padded(ticks: DataFrame, n: int = 20, k: float = 2.0, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Chart bands with population deviation; rows before the n-th use padding.
 
     Rows 1..n-1 use the symbol's first price as the middle and row n's deviation (0
     if the symbol is shorter). All of them lie in a series' first chunk.
     """
-    ch = chunked(ticks, n, chunk_rows, bucket_seconds)
+    ch = chunked(ticks, n, chunk_rows)
     step = ch.select(
         "*",
         F.avg("price").over(frame(n)).alias("_mid"),
@@ -222,10 +213,9 @@ def bollinger_padded(ticks: DataFrame, n: int = 20, k: float = 2.0, chunk_rows:
     )
 
 
-def pseudo_candles(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def pseudo_candles(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per tick: open = previous price, close = price, high/low = price x (1 +/- |chg|/100)."""
-    ch = chunked(ticks, 1, chunk_rows, bucket_seconds)
+    ch = chunked(ticks, 1, chunk_rows)
     mag = F.abs(F.col("change_pct_24h")) / 100.0
     step = ch.withColumn("open", F.lag("price").over(chunk_window()))
     return unchunk(step).select(
@@ -236,10 +226,9 @@ def pseudo_candles(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     )
 
 
-def price_changes(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def price_changes(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Previous price, difference and percent change (NULL if the previous price is 0)."""
-    ch = chunked(ticks, 1, chunk_rows, bucket_seconds)
+    ch = chunked(ticks, 1, chunk_rows)
     step = ch.withColumn("prev_price", F.lag("price").over(chunk_window()))
     diff = F.col("price") - F.col("prev_price")
     return unchunk(step).select(
@@ -248,10 +237,9 @@ def price_changes(ticks: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     )
 
 
-def volume_confirmation(ticks: DataFrame, n: int = 20, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def volume_confirmation(ticks: DataFrame, n: int = 20, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Volume against its n-row mean, crossed with price direction, in four classes."""
-    ch = chunked(ticks, n, chunk_rows, bucket_seconds)
+    ch = chunked(ticks, n, chunk_rows)
     step = ch.select(
         "*",
         F.avg("volume_24h").over(frame(n)).alias("_vol_mean"),

@@ -5,10 +5,9 @@ crossover). A plain ``Window.partitionBy("symbol")`` would send a symbol's whole
 history to one task, and one asset can hold a third of all ticks. Instead:
 
 1. ``number_rows`` gives each tick its position ``_n`` in its symbol's series
-   (ordered by ts, seq). Counts per (symbol, time bucket) are a small partial
-   aggregate; a running sum over the buckets gives each bucket's offset, and a
-   ``row_number`` within (symbol, bucket) finishes the job. No task ever holds more
-   than one bucket of one symbol.
+   (ordered by ts, seq). Ticks are sorted into ranges of about equal numbers of rows,
+   however they are spread over symbols and time; the rows of each symbol in each range
+   are counted, and a running sum over these counts says where a range goes on.
 2. ``chunk_rows`` cuts each series into chunks of ``chunk_rows`` rows and copies the
    last ``history`` rows of each chunk into the next one as halo rows. Windows then
    run over (symbol, chunk); every non-halo row sees its full look-back, and halo
@@ -24,28 +23,37 @@ from pyspark.sql import functions as F
 
 from tickwise.session import checkpointed
 
-DEFAULT_BUCKET_SECONDS = 3600
-DEFAULT_CHUNK_ROWS = 200_000
+DEFAULT_CHUNK_ROWS = 5_000
+#: Rows of a task: as few as the first while cores are idle, never many more than the second.
+TASK_ROWS = 5_000, 1_000_000
+#: Most rows of a table that goes to all tasks.
+BROADCAST_ROWS = 1_000_000
 
 
-def number_rows(ticks: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def task_count(df: DataFrame, rows: int) -> int:
+    """Tasks that windows over so many rows are dealt to.
+
+    Windows do much work on few bytes, by which Spark would merge them into too few tasks.
+    """
+    fewest, most = TASK_ROWS
+    return max(min(rows // fewest, 3 * df.sparkSession.sparkContext.defaultParallelism), rows // most) + 1
+
+
+def number_rows(ticks: DataFrame, tasks: int | None = None) -> DataFrame:
     """Add ``_n``: 1-based position of each tick in its symbol's (ts, seq) order.
 
-    Assumes (symbol, ts, seq) is unique, as it is for canonical ticks.
+    Assumes (symbol, ts, seq) is unique, as it is for canonical ticks. ``ticks`` is read several
+    times, so it should be stored or checkpointed.
     """
-    width = F.lit(int(bucket_seconds) * 1_000_000)
-    t = ticks.withColumn("_bucket", F.floor(F.unix_micros(F.col("ts")) / width))
-    counts = t.groupBy("symbol", "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy("symbol").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "symbol", "_bucket", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset")
-    )
-    local = Window.partitionBy("symbol", "_bucket").orderBy("ts", "seq")
-    return (
-        t.join(offsets, ["symbol", "_bucket"])
-        .withColumn("_n", F.col("_offset") + F.row_number().over(local))
-        .drop("_bucket", "_offset")
-    )
+    order = ["symbol", "ts", "seq"]
+    ranges = ticks.repartitionByRange(tasks or task_count(ticks, ticks.count()), *order).sortWithinPartitions(*order)
+    ranges = checkpointed(ranges.withColumn("_id", F.monotonically_increasing_id())).withColumn("_range", F.shiftright("_id", 33))
+    runs = ranges.groupBy("symbol", "_range").agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
+    before = Window.partitionBy("symbol").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    runs = checkpointed(runs.select("symbol", "_range", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift")))
+    # A row per symbol and one more per border between ranges.
+    small = F.broadcast(runs) if runs.count() <= BROADCAST_ROWS else runs
+    return ranges.join(small, ["symbol", "_range"]).withColumn("_n", F.col("_id") + F.col("_shift")).drop("_id", "_range", "_shift")
 
 
 def chunk_rows(numbered: DataFrame, history: int, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -75,10 +83,11 @@ def frame(rows: int) -> Window:
     return chunk_window().rowsBetween(-(int(rows) - 1), 0)
 
 
-def chunked(ticks: DataFrame, history: int, chunk_rows_: int = DEFAULT_CHUNK_ROWS,
-            bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def chunked(ticks: DataFrame, history: int, chunk_rows_: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """``number_rows`` then ``chunk_rows``, over ticks that are computed once."""
-    return chunk_rows(number_rows(checkpointed(ticks), bucket_seconds), history, chunk_rows_)
+    ticks = checkpointed(ticks)
+    tasks = task_count(ticks, ticks.count())
+    return chunk_rows(number_rows(ticks, tasks), history, chunk_rows_).repartition(tasks, "symbol", "_chunk")
 
 
 def unchunk(df: DataFrame) -> DataFrame:
