@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 from datetime import datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from tickwise.functions.columns import canonical_symbol
 from tickwise.operators import alerts as al
 from tickwise.operators import indicators as ind
 from tickwise.operators import market as mk
 from tickwise.operators import news as nw
 from tickwise.operators.ticks import canonicalize_ticks
+from tickwise.plans import news_jobs as nj
 from tickwise.plans import store_jobs as st
 from tickwise.plans.market_jobs import load_snapshot
-from tickwise.sources.store import compact, read_stored, replace_parts, upsert
+from tickwise.sources.store import compact, read_stored, replace_parts, stored_parts, upsert
 
 START = datetime(2025, 2, 3)
 
@@ -125,3 +129,41 @@ def test_compacting_changes_nothing_for_readers(spark):
         assert {tuple(r) for r in compact(spark, root, rows, ["k"], ["seq"]).collect()} == {("a", "y", 3), ("b", "y", 2)}
         replace_parts(spark, root, rows.where("batch = 'y'"), F.col("batch"))
     assert read_stored(spark, root, rows).count() == 4
+
+
+def test_report_numbers_are_rounded_on_their_exact_value(spark):
+    random.seed(8)
+    values = [0.0, -0.001, 4.975, 1.005, 0.125, 2.5, 1e15 / 7, 0.0000005, 0.9999995, 999.995, 1.115, -1.115]
+    values += [random.choice([1, -1]) * round(random.uniform(0, 1000), random.choice([3, 7, 12])) for _ in range(3000)]
+    rows = spark.createDataFrame([(v,) for v in [*values, None, float("nan"), float("inf")]], "x double")
+    got = rows.select("x", mk.fixed_text(F.col("x"), 2), mk.fixed_text(F.col("x"), 6)).collect()
+    for x, two, six in got[:len(values)]:
+        assert (two, six) == tuple(str(Decimal(x).quantize(Decimal(1).scaleb(-d), ROUND_HALF_UP)) for d in (2, 6))
+    assert [tuple(r)[1:] for r in got[len(values):]] == [(None, None)] * 3
+
+
+def test_white_space_around_symbols_and_titles_is_no_part_of_them(spark):
+    # Made-up articles and symbols.
+    assert [r[0] for r in spark.createDataFrame([("\tbtc\r\n",), (" \n",), ("a b ",)], "s string").select(canonical_symbol(F.col("s"))).collect()] == ["BTC", None, "A B"]
+    rows = [(1, "a", "\nBitcoin rises\t", START, ""), (2, "b", "bitcoin RISES", START, "")]
+    news = spark.createDataFrame([(*r, None, None, None) for r in rows], "seq long, source string, title string, ingested_at timestamp, published_at string, description string, url string, tags array<string>")
+    assert nw.news_merge_dedup(news).count() == 1
+
+
+def test_rejected_log_lines_are_counted_beside_the_table(spark):
+    log, root = (tempfile.mkdtemp(prefix="tickwise-test-", dir="/tmp") for _ in range(2))
+    with open(f"{log}/ticks.csv", "w") as f:  # made-up log lines
+        f.write("2025-02-03T00:00:00.000000Z,BTC,1.5,test\nbroken\n2025-02-03T00:00:00.000000Z,BTC,much,test\n \n")
+    table = st.store_tick_log(spark, log, f"{root}/imported")
+    assert table.count() == 1 and table.first()["price"] == 1.5
+    assert spark.read.parquet(f"{root}/imported/rejected").first()["rejected"] == 2
+
+
+def test_article_table_is_split_by_its_size(spark, monkeypatch):
+    monkeypatch.setattr(nj, "PART_ARTICLES", 10)
+    root = tempfile.mkdtemp(prefix="tickwise-test-", dir="/tmp")
+    for first, last_, parts in ((0, 5, 1), (3, 40, 8), (30, 100, 16), (99, 101, 16)):
+        batch = spark.range(first, last_).select(F.col("id").cast("string").alias("news_id"), F.lit(last_).alias("seq"))
+        table = nj.store_articles(spark, batch, f"{root}/table")
+        assert {int(p.split("-")[0]) for p in stored_parts(spark, f"{root}/table")} == {parts}
+    assert {(r["news_id"], r["seq"]) for r in table.collect()} == {(str(i), 5 if i < 3 else 40 if i < 30 else 100 if i < 99 else 101) for i in range(101)}

@@ -37,9 +37,14 @@ def below(a: Column, b: Column) -> Column:
     return above(b, a)
 
 
+def trimmed(col: Column) -> Column:
+    """The text without spaces, tabs and line breaks around it."""
+    return F.btrim(col, F.lit(" \t\n\x0b\f\r"))
+
+
 def canonical_symbol(col: Column) -> Column:
-    """Upper-case ticker with surrounding spaces removed; '' becomes NULL."""
-    s = F.upper(F.trim(col))
+    """Upper-case ticker without white space around it; '' becomes NULL."""
+    s = F.upper(trimmed(col))
     return F.when(s != "", s)
 
 

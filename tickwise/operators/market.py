@@ -8,10 +8,6 @@ are one-row aggregates joined back by broadcast (a one-row side is size-bounded)
 
 from __future__ import annotations
 
-import math
-from decimal import ROUND_HALF_UP, Decimal
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -306,27 +302,24 @@ def snapshot_proxies(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def _fixed_text_batch(x: pd.Series, digits: pd.Series) -> pd.Series:
-    """Fixed decimals, rounded half away from zero on the double's exact binary value.
+def fixed_text(x: Column, digits: int) -> Column:
+    """``x`` with ``digits`` decimals, rounded half away from zero on the double's exact value.
 
-    Spark's ``round`` and ``format_string`` round the shortest decimal form
-    (4.975 -> 4.98) while the exact value of that double is 4.97499999...; a report
-    must print the latter. Only report-sized frames (one row per asset) use this.
+    Spark's ``round`` and ``format_string`` go by the shortest decimal form: 4.975 gives 4.98, although
+    Spark's ``round`` and ``format_string`` go by the shortest decimal form: 4.975 gives 4.98, although
+    that double is 4.97499999... A report must print the latter. The part after the point is split into
+    two whose products with the scale are exact, so the comparison with the half is exact too.
+    NULL for what is no number below 9e18.
     """
-
-    def one(v, d):
-        if v is None or (isinstance(v, float) and math.isnan(v)):
-            return None
-        q = Decimal(1).scaleb(-int(d))
-        return str(Decimal(float(v)).quantize(q, rounding=ROUND_HALF_UP))
-
-    return pd.Series([one(v, d) for v, d in zip(x, digits)], dtype=object)
-
-
-def fixed_text(x: Column, digits: int) -> Column:
-    """``x`` as text with ``digits`` decimals, rounded on its exact value (Arrow-batched)."""
-    udf = F.pandas_udf(_fixed_text_batch, "string")
-    return udf(x.cast("double"), F.lit(digits))
+    scale, size = 10**digits, F.when(F.abs(x.cast("double")) < 9e18, F.abs(x.cast("double")))
+    whole = F.floor(size)
+    part = size - whole
+    below, spread = F.floor(part * float(scale)), part * float(2**27 + 1)
+    high = spread - (spread - part)
+    beyond = (high * float(2 * scale) - (2 * below + 1)) + (part - high) * float(2 * scale)
+    n = below + F.when(beyond >= 0, 1).otherwise(0)
+    whole = whole + F.when(n >= scale, 1).otherwise(0)
+    return F.concat(F.when(x < 0, "-").otherwise(""), whole.cast("string"), F.lit("."), F.lpad((n % scale).cast("string"), digits, "0"))
 
 
 def money_text(x: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions import vocab
+from tickwise.functions.columns import trimmed
 from tickwise.operators.ticks import latest_version
 
 # Polarity bounds of the three-way label; a mean within rounding noise of a bound
@@ -197,7 +198,7 @@ def parse_feed_date(text: Column) -> tuple[Column, Column]:
     GMT/UT/Z zones and numeric offsets all convert to UTC, and impossible dates
     give NULL instead of failing the job.
     """
-    t = F.trim(text)
+    t = trimmed(text)
     rx = RFC2822_PATTERN
 
     def g(i, pattern=rx):
@@ -272,7 +273,7 @@ def news_merge_dedup(news: DataFrame) -> DataFrame:
     """
     ts, _ = published_time()
     base = distinct_articles(news).select(
-        "seq", "source", "title", ts.alias("published"), F.lower(F.trim(F.col("title"))).alias("_key")
+        "seq", "source", "title", ts.alias("published"), F.lower(trimmed(F.col("title"))).alias("_key")
     )
     keyed = base.where(F.col("_key") != "")
     order = F.struct(F.col("source").isNull(), F.col("source"), F.col("seq"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import market as mk
 from tickwise.operators.indicators import price_changes
 from tickwise.operators.views import instant, minus
+from tickwise.session import checkpointed
 
 # Look-back length of each chart timeframe.
 TIMEFRAMES = {
@@ -117,8 +118,8 @@ def series_resample(ticks: DataFrame, as_of: str, timeframe: str = "24H", symbol
 
 
 def top_symbols(snapshot: DataFrame, order: list[Column], k: int) -> DataFrame:
-    """The k snapshot symbols first in ``order`` (a bounded, broadcastable table)."""
-    return mk.top_k(snapshot, order, k).select("symbol")
+    """The k snapshot symbols first in ``order``, computed once (a bounded, broadcastable table)."""
+    return checkpointed(mk.top_k(snapshot, order, k).select("symbol"))
 
 
 def correlation_matrix(ticks: DataFrame, snapshot: DataFrame, as_of: str, k: int = 6) -> DataFrame:
@@ -128,7 +129,7 @@ def correlation_matrix(ticks: DataFrame, snapshot: DataFrame, as_of: str, k: int
     prices exist; 0 without points or for a constant series; clamped to [-1, 1].
     """
     chosen = top_symbols(snapshot, mk.by_cap(), k)
-    grid = series_resample(ticks, as_of, "24H", symbols=chosen).where(F.col("price").isNotNull())
+    grid = checkpointed(series_resample(ticks, as_of, "24H", symbols=chosen).where(F.col("price").isNotNull()))
     a = grid.select(F.col("symbol").alias("symbol_a"), "point", F.col("price").alias("pa"))
     b = grid.select(F.col("symbol").alias("symbol_b"), "point", F.col("price").alias("pb"))
     pairs = chosen.select(F.col("symbol").alias("symbol_a")).crossJoin(
@@ -169,7 +170,7 @@ def momentum_heatmap(ticks: DataFrame, snapshot: DataFrame, as_of: str, k: int =
 
 def risk_return(ticks: DataFrame, snapshot: DataFrame, k: int = 12) -> DataFrame:
     """Population deviation of tick percent changes, 24-hour change and cap for the top k by cap."""
-    chosen = mk.top_k(snapshot, mk.by_cap(), k).select("symbol", "change_pct_24h", "market_cap")
+    chosen = checkpointed(mk.top_k(snapshot, mk.by_cap(), k).select("symbol", "change_pct_24h", "market_cap"))
     mine = ticks.join(F.broadcast(chosen.select("symbol")), "symbol", "left_semi")
     risk = price_changes(mine).groupBy("symbol").agg(F.stddev_pop("pct_change").alias("risk"))
     return chosen.join(risk, "symbol", "left").select("symbol", "risk", "change_pct_24h", "market_cap")

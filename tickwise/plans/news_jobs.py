@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions import vocab
 from tickwise.operators import news as nw
 from tickwise.operators.views import instant
-from tickwise.session import scratch_path
-from tickwise.sources.store import upsert
+from tickwise.plans.sqlparts import trim_sql
+from tickwise.session import checkpointed, scratch_path
+from tickwise.sources.store import read_stored, replace_parts, stored_parts, upsert
 from tickwise.sources.tables import read_table
 
 AS_OF = "2025-03-03 00:00:00"
 UPSERT_SPLIT = "2025-02-17 00:00:00"
-#: Partitions of the scored article table.
-NEWS_PARTS = 16
+#: Articles in a partition of the scored table, about.
+PART_ARTICLES = 200_000
 
 
 def load_news(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def _iso_sql(t: str) -> str:
 
 
 def published_sql(col: str = "published_at", fallback: str = "ingested_at") -> tuple[str, str]:
-    t = f"trim({col})"
+    t = trim_sql(col)
     rfc, iso = _rfc_sql(t), _iso_sql(t)
     ts = f"coalesce({rfc}, {iso}, timezone('UTC', {fallback}))"
     rule = f"CASE WHEN {rfc} IS NOT NULL THEN 'rfc2822' WHEN {iso} IS NOT NULL THEN 'iso8601' ELSE 'fallback' END"
@@ -157,9 +158,22 @@ def enriched_news(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_articles(spark: SparkSession, enriched: DataFrame, root: str) -> DataFrame:
     """Merge scored articles into the table at ``root`` by id, the larger seq winning.
 
-    The table is split by a hash of the id, since a re-sent article may change every date.
+    The table is split by a hash of the id, since a re-sent article may change every date. The number
+    of parts, which their names begin with, follows the table's size: a table that has outgrown its
+    parts is split anew, so an update reads and writes no more than the parts its articles fall to.
     """
-    return upsert(spark, root, enriched, ["news_id"], ["seq"], by=F.pmod(F.xxhash64("news_id"), F.lit(NEWS_PARTS)))
+    def part(parts: int) -> Column:
+        return F.concat(F.lit(f"{parts}-"), F.pmod(F.xxhash64("news_id"), F.lit(parts)).cast("string"))
+
+    enriched, names = checkpointed(enriched), stored_parts(spark, root)
+    parts = int(names[0].split("-")[0]) if names else 0
+    stored = read_stored(spark, root, enriched)
+    wanted = 1 << ((stored.count() + enriched.count()) // PART_ARTICLES).bit_length()
+    if wanted > parts:
+        if names:
+            replace_parts(spark, root, stored, part(wanted), drop=names)
+        parts = wanted
+    return upsert(spark, root, enriched, ["news_id"], ["seq"], by=part(parts))
 
 
 NEWS_ENRICH_SQL = ENRICHED_SQL
@@ -261,7 +275,7 @@ def merged_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 NEWS_MERGE_DEDUP_SQL = f"""
-WITH b AS (SELECT seq, source, title, {_PUB} AS published, lower(trim(title)) AS k_ FROM {DISTINCT_NEWS_SQL})
+WITH b AS (SELECT seq, source, title, {_PUB} AS published, lower({trim_sql('title')}) AS k_ FROM {DISTINCT_NEWS_SQL})
 SELECT seq, source, title, published FROM (
   SELECT * FROM b WHERE k_ <> ''
   QUALIFY row_number() OVER (PARTITION BY k_ ORDER BY source ASC NULLS LAST, seq) = 1

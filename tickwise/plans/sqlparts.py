@@ -12,18 +12,23 @@ def _decay(span: int) -> str:
     return f"CAST({1.0 - 2.0 / (span + 1.0)!r} AS DOUBLE)"
 
 
+def trim_sql(text: str) -> str:
+    """``text`` without spaces, tabs and line breaks around it."""
+    return f"trim({text}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
+
 # Canonical ticks: both dialects unified, largest seq per (symbol, ts).
-TICKS_SQL = """
+TICKS_SQL = f"""
 SELECT symbol, ts, seq, source, price, volume_24h, market_cap, change_pct_24h, price_eur FROM (
-  SELECT upper(trim(q.symbol)) AS symbol, timezone('UTC', q.ts) AS ts, q.seq, q.source,
+  SELECT upper({trim_sql('q.symbol')}) AS symbol, timezone('UTC', q.ts) AS ts, q.seq, q.source,
          coalesce(nullif(q.price_usd, 0), q.current_price, 0) AS price,
          coalesce(nullif(q.volume_24h_usd, 0), q.total_volume, 0) AS volume_24h,
          coalesce(nullif(q.market_cap_usd, 0), q.market_cap, 0) AS market_cap,
          coalesce(nullif(q.change_24h, 0), q.price_change_percentage_24h, 0) AS change_pct_24h,
          q.price_eur,
-         row_number() OVER (PARTITION BY upper(trim(q.symbol)), q.ts ORDER BY q.seq DESC) AS rn_
+         row_number() OVER (PARTITION BY upper({trim_sql('q.symbol')}), q.ts ORDER BY q.seq DESC) AS rn_
   FROM quotes q
-  WHERE upper(trim(q.symbol)) <> ''
+  WHERE upper({trim_sql('q.symbol')}) <> ''
 ) WHERE rn_ = 1
 """
 

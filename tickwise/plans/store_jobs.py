@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
+from tickwise.functions.columns import trimmed
 from tickwise.operators import indicators as ind
 from tickwise.operators import market as mk
 from tickwise.operators.ticks import TICK_COLUMNS, canonicalize_ticks
@@ -49,7 +50,7 @@ def read_tick_log(spark: SparkSession, log_path: str) -> tuple[DataFrame, DataFr
     ``_bad_line`` and are returned apart, so the caller can count them.
     """
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad_line", "timestampFormat": TIME_FORMAT}
-    lines = spark.read.text(log_path).where(F.trim("value") != "")
+    lines = spark.read.text(log_path).where(trimmed(F.col("value")) != "")
     raw = lines.select(F.from_csv("value", TICK_LOG_SCHEMA.simpleString()[7:-1].replace(":", " "), options).alias("r")).select("r.*")
     good = raw.where(F.col("_bad_line").isNull()).drop("_bad_line")
     bad = raw.where(F.col("_bad_line").isNotNull()).select(F.col("_bad_line").alias("line"))
@@ -74,12 +75,22 @@ def import_tick_log(spark: SparkSession, log_path: str, table: DataFrame | None
     return rows, bad.agg(F.count("line").alias("rejected"))
 
 
+def store_tick_log(spark: SparkSession, log_path: str, root: str) -> DataFrame:
+    """Import a log into ``root``/ticks and write its number of rejected lines to ``root``/rejected."""
+    rows, rejected = import_tick_log(spark, log_path)
+    rows.write.parquet(f"{root}/ticks")
+    rejected.write.parquet(f"{root}/rejected")
+    return spark.read.parquet(f"{root}/ticks")
+
+
 def tick_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ticks written to a fresh CSV log and appended back into an empty tick table."""
-    log = scratch_path(spark, "tick-log")
+    """Ticks written to a fresh CSV log and appended back into an empty tick table.
+
+    The number of rejected lines is stored beside the table.
+    """
+    log, root = scratch_path(spark, "tick-log"), scratch_path(spark, "imported-ticks")
     write_tick_log(load_ticks(spark, tables_dir), log)
-    rows, _rejected = import_tick_log(spark, log)
-    return rows
+    return store_tick_log(spark, log, root)
 
 
 TICK_CSV_IMPORT_SQL = f"""

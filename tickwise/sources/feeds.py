@@ -20,6 +20,8 @@ RSS_SCHEMA = (
 # Text kept exactly as written (no trimming by the parser); title and link are trimmed afterwards.
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
 
+from tickwise.functions.columns import trimmed
+
 
 def _nonempty(c):
     return F.when(F.length(c) > 0, c)
@@ -43,8 +45,8 @@ def rss_items(feeds: DataFrame, per_feed: int = 5) -> DataFrame:
         image = F.when(i.getField(tag).isNotNull(), i.getField(tag).getField("_url")).otherwise(image)
     return items.select(
         "fetch_id", (F.col("_pos") + 1).cast("int").alias("position"), "source", "fetched_at",
-        F.coalesce(F.trim(i["title"]), F.lit("")).alias("title"),
-        F.coalesce(F.trim(i["link"]), F.lit("")).alias("link"),
+        F.coalesce(trimmed(i["title"]), F.lit("")).alias("title"),
+        F.coalesce(trimmed(i["link"]), F.lit("")).alias("link"),
         F.coalesce(i["pubDate"], F.lit("")).alias("pub_date"),
         description.alias("description"),
         image.alias("image_url"),

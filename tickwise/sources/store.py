@@ -32,6 +32,11 @@ def _version(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
     return newest, {r["part"]: r["folder"] for r in rows if r["version"] == newest and r["folder"]}
 
 
+def stored_parts(spark: SparkSession, root: str) -> list[str]:
+    """Partitions of the table's newest version."""
+    return [*_version(spark, root)[1]]
+
+
 def read_stored(spark: SparkSession, root: str, like: DataFrame, parts: list[str] | None = None) -> DataFrame:
     """The table's newest version, or some of its partitions, with the columns of ``like``."""
     folders = [folder for part, folder in _version(spark, root)[1].items() if parts is None or part in parts]
@@ -69,7 +74,7 @@ def compact(spark: SparkSession, root: str, like: DataFrame, keys: list[str], or
     Partitions that arrive meanwhile stay beside it, and readers switch in one step. A reader who
     takes the newest row per key sees the same before and after. Returns the table as it now is.
     """
-    parts = [*_version(spark, root)[1]]
+    parts = stored_parts(spark, root)
     merged = latest_version(read_stored(spark, root, like, parts), keys, order)
     replace_parts(spark, root, merged.select(*like.columns), F.lit("compacted"), drop=parts)
     return read_stored(spark, root, like)
