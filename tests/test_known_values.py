@@ -15,6 +15,7 @@ from tickwise.operators import alerts as al
 from tickwise.operators import indicators as ind
 from tickwise.operators import market as mk
 from tickwise.operators import news as nw
+from tickwise.operators.strategy import strategy_results, strategy_rows, strategy_trades
 from tickwise.operators.ticks import canonicalize_ticks
 from tickwise.plans import news_jobs as nj
 from tickwise.plans import store_jobs as st
@@ -167,3 +168,27 @@ def test_article_table_is_split_by_its_size(spark, monkeypatch):
         table = nj.store_articles(spark, batch, f"{root}/table")
         assert {int(p.split("-")[0]) for p in stored_parts(spark, f"{root}/table")} == {parts}
     assert {(r["news_id"], r["seq"]) for r in table.collect()} == {(str(i), 5 if i < 3 else 40 if i < 30 else 100 if i < 99 else 101) for i in range(101)}
+
+
+def test_backtest_equals_going_through_the_rows(spark):
+    """Also with chunks so small that rounds, peaks and growth run over many of them."""
+    random.seed(10)
+    prices = [100.0]
+    for i in range(900):
+        prices.append(prices[-1] * random.uniform(0.97, 1.03) if i % 200 else 100.0)
+    table = ticks_of(spark, prices).withColumn("volume_24h", F.pmod(F.xxhash64("seq"), F.lit(9)) + 1.0)
+    rows = strategy_rows(table, chunk_rows=30)
+    got = strategy_results(rows, strategy_trades(rows)).first()
+    leaves = {r["seq"] for r in ind.macd_crossovers(table).where("direction = 'BEARISH'").collect()}
+    account, held, trades, wins, peak, worst = 1.0, None, 0, 0, 1.0, 1.0
+    seen = rows.orderBy("_n").collect()
+    for r in seen:
+        value = account * r["price"] / held if held else account
+        if held is None and r["buys"]:
+            held, trades = r["price"], trades + 1
+        elif held and (r["_n"] - 1 in leaves or r is seen[-1]):
+            account, wins, held = value, wins + (r["price"] > held), None
+        peak = max(peak, value)
+        worst = min(worst, value / peak)
+    assert trades > 5 and tuple(got)[:3] == ("ABC", trades, wins)
+    assert tuple(got)[3:] == pytest.approx((account, seen[-1]["price"] / seen[0]["price"], worst), rel=1e-9)

@@ -18,7 +18,9 @@ The result equals a window over the whole series, whatever the chunk size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.session import checkpointed
@@ -93,3 +95,20 @@ def chunked(ticks: DataFrame, history: int, chunk_rows_: int = DEFAULT_CHUNK_ROW
 def unchunk(df: DataFrame) -> DataFrame:
     """Drop halo copies and the helper columns."""
     return df.where(~F.col("_halo")).drop("_halo", "_chunk")
+
+
+def before_chunks(df: DataFrame, value: Column, combine: Callable[[Column], Column], name: str) -> DataFrame:
+    """Add ``name``: ``combine`` (``F.sum`` or ``F.max``) of ``value`` over all earlier rows of the symbol; NULL on its first row.
+
+    ``df`` has ``symbol``, ``_chunk`` and ``_n``. Rows are only put in order within a chunk; what the chunks
+    before give is combined from one number each.
+    """
+    rows = df.withColumn("_value", value)
+    first, earlier = Window.unboundedPreceding, -1
+    within = combine(F.col("_value")).over(chunk_window().rowsBetween(first, earlier))
+    chunks = rows.groupBy("symbol", "_chunk").agg(combine(F.col("_value")).alias("_all")).select(
+        "symbol", "_chunk", combine(F.col("_all")).over(Window.partitionBy("symbol").orderBy("_chunk").rowsBetween(first, earlier)).alias("_before")
+    )
+    total = F.col("_before") + F.col("_within") if combine is F.sum else F.greatest("_before", "_within")
+    rows = rows.withColumn("_within", within).join(chunks, ["symbol", "_chunk"])
+    return rows.withColumn(name, F.coalesce(total, "_before", "_within")).drop("_value", "_within", "_before")

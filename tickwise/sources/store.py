@@ -25,11 +25,11 @@ def _version(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
     """Number of the newest version and its folder of each partition; -1 without any."""
     try:
         versions = spark.read.schema(f"{VERSION}, version int").option("basePath", f"{root}/versions").parquet(f"{root}/versions")
-        rows = versions.collect()  # a row per partition and version
+        newest = versions.agg(F.max("version")).first()[0]
     except AnalysisException:
         return -1, {}
-    newest = max((r["version"] for r in rows), default=-1)
-    return newest, {r["part"]: r["folder"] for r in rows if r["version"] == newest and r["folder"]}
+    rows = versions.where(F.col("version") == newest).collect()  # a row per partition
+    return newest, {r["part"]: r["folder"] for r in rows if r["folder"]}
 
 
 def stored_parts(spark: SparkSession, root: str) -> list[str]:
