@@ -1,9 +1,13 @@
-"""Personal data in whole texts: strict rules, widened by boosted trees over looser candidates."""
+"""Personal data in whole texts: strict rules, widened by boosted trees over looser candidates.
+
+The two look at different things. Rules judge a candidate by its own form. The trees see what stands
+around it, and learn from candidates whose form leaves no doubt which surroundings personal data has.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +38,12 @@ CUES = {
     "email": "mail|contact|write|@", "ip": "ip|host|server|address", "card": "card|visa|carte|karte|tarjeta|credit",
     "phone": "tel|phone|call|mobile|fax",
 }
-FEATURES = ["kind_no", "digits", "length", "marks", "checksum", "parts_fit", "in_row", "joined_before", "joined_after", "cue"]
+#: Words before numbers that are no personal data.
+DOUBTS = "order|invoice|batch|serial|part|item|ref|isbn|version|page|total|number|no[.:]|id|#"
+#: What stands around a candidate; nothing of its own form.
+FEATURES = ["kind", "cue", "doubt", "joined_before", "joined_after", "mark_before", "mark_after", "word"]
+#: Numbers that the words before candidates are hashed to.
+WORDS = 64
 
 
 def _digits(text: str) -> Column:
@@ -74,38 +83,45 @@ def _candidates(docs: DataFrame) -> DataFrame:
     cue = F.coalesce(*(F.when(F.col("kind") == k, F.lower("before").rlike(words)) for k, words in CUES.items()))
     return found.withColumns({
         "valid": F.coalesce(valid, F.lit(False)), "fits": F.coalesce(fits, F.lit(False)),
-        "kind_no": F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")), "digits": n, "length": F.least(F.length("found"), F.lit(40)),
-        "marks": F.length(F.regexp_replace("found", "[0-9A-Za-z]", "")), "in_row": in_row,
         "joined_before": F.col("before").rlike(r"[\p{L}0-9=_]$"), "joined_after": F.col("after").rlike(r"^[\p{L}0-9_]"), "cue": cue,
-    }).withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURES})
+        "doubt": F.lower("before").rlike(rf"(?<!\p{{L}})(?:{DOUBTS})\s*$"),
+        "mark_before": F.regexp_extract("before", r"([^\s\p{L}0-9])\s*$", 1), "mark_after": F.regexp_extract("after", r"^\s*([^\s\p{L}0-9])", 1),
+        "word": F.pmod(F.xxhash64(F.regexp_extract(F.lower("before"), r"(\p{L}+)[^\p{L}]*$", 1)), F.lit(WORDS)),
+    }).withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in FEATURES if c != "kind"})
+
+
+def _vectors(rows: DataFrame) -> DataFrame:
+    return FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=512).transform(rows)
 
 
-def train_pii_model(loose: DataFrame, min_precision: float = 0.98) -> tuple[GBTClassificationModel, dict[int, float]] | None:
-    """Boosted trees that tell valid candidates by format and context, and a threshold for each kind.
+def train_pii_model(candidates: DataFrame, min_precision: float = 0.98) -> tuple[GBTClassificationModel, dict[str, float]] | None:
+    """Boosted trees that tell personal data by its surroundings, and a threshold for each kind.
 
-    ``loose``: candidates with FEATURES and ``label``: 1 where a strict rule confirms the span, 0 where
-    a check fails, null where neither says anything. Equal feature rows are one weighted example, so
+    ``candidates``: strict and loose ones with FEATURES and ``label``: 1 where a strict rule confirms the span, 0 where
+    its form fails a check, null where the form says neither. Equal feature rows are one weighted example, so
     all candidates count and the training table stays small. A kind's threshold lies below the lowest
     score from which on ``min_precision`` of its labelled candidates are right, halfway to the next
-    one; kinds without confirmed candidates have none. None if one of the labels is missing.
+    one; kinds without confirmed or without failed candidates have none. None if one of the labels is missing.
     """
-    examples = loose.where("label is not null").groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("weight"))
+    examples = candidates.where("label is not null").groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("weight"))
     examples = checkpointed(examples.coalesce(1))
     if examples.select("label").distinct().count() < 2:
         return None
-    inputs = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
-    model = GBTClassifier(labelCol="label", weightCol="weight", maxDepth=3, maxIter=10, stepSize=0.3, seed=7).fit(inputs)
-    by_score = model.transform(inputs).groupBy("kind_no", F.round(vector_to_array("probability")[1], 3).alias("score")).agg(
+    inputs = _vectors(examples)
+    model = GBTClassifier(labelCol="label", weightCol="weight", maxDepth=4, maxIter=10, stepSize=0.3, seed=7).fit(inputs)
+    by_score = model.transform(inputs).groupBy("kind", F.round(vector_to_array("probability")[1], 3).alias("score")).agg(
         F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("right")
-    ).orderBy("kind_no", F.desc("score")).collect()
+    ).orderBy("kind", F.desc("score")).collect()
     thresholds = {}
-    for kind in {r["kind_no"] for r in by_score if r["right"]}:
-        rows, n, right = [r for r in by_score if r["kind_no"] == kind], 0.0, 0.0
-        thresholds[int(kind)] = 1.1  # above all scores
+    for kind in KINDS:
+        rows, n, right = [r for r in by_score if r["kind"] == kind], 0.0, 0.0
+        if not 0 < sum(r["right"] for r in rows) < sum(r["n"] for r in rows):
+            continue
+        thresholds[kind] = 1.1  # above all scores
         for r, following in zip(rows, [*rows[1:], None]):
             n, right = n + r["n"], right + r["right"]
             if right >= min_precision * n:
-                thresholds[int(kind)] = (r["score"] + following["score"]) / 2 if following else 0.0
+                thresholds[kind] = (r["score"] + following["score"]) / 2 if following else 0.0
     return model, thresholds
 
 
@@ -128,13 +144,13 @@ def personal_spans(docs: DataFrame, min_precision: float = 0.98) -> DataFrame:
     })
     chosen = found.where(strict).select(*key, "kind", "start", "end", F.lit(True).alias("strict"))
     loose = spans.where(~F.col("strict"))
-    model = train_pii_model(loose, min_precision)
-    # What fails its check is never added; kinds that no strict rule confirms go by the check alone.
+    model = train_pii_model(spans, min_precision)
+    # What fails its check is never added; kinds without examples of either label go by the check alone.
     scored = loose.where("free and fits").withColumn("score", F.lit(1.0))
     if model:
         trees, thresholds = model
-        scored = trees.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(scored.drop("score")))
-        least = F.coalesce(*(F.when(F.col("kind_no") == k, t) for k, t in thresholds.items()), F.lit(0.0))
+        scored = trees.transform(_vectors(scored.drop("score")))
+        least = F.coalesce(*(F.when(F.col("kind") == k, t) for k, t in thresholds.items()), F.lit(0.0))
         scored = scored.withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= least)
     earlier = Window.partitionBy(*key).orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
     in_order = Window.partitionBy(*key).orderBy("start", "end", "kind")
