@@ -20,16 +20,22 @@ PATTERNS = {
     r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)*+)",
     "run": r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+",
 }
-#: Words that fill places where a credential would stand, or that credentials rarely hold.
-DICTIONARY = ["example", "sample", "test", "dummy", "changeme", "placeholder", "your", "here", "password", "secret", "token", "the", "and", "tion", "ing", "ment"]
 #: A folder's name, a drive or a URL. Base64 has slashes too, but hardly a plain word before one.
 PATH = r"(?:^|[/~.])[a-z_.-]{2,}/|^[A-Za-z]:\\|://"
 FEATURES = ["length", "transitions", "digits", "coverage", "in_path", "named", "doubted", "known_form"]
 
 
-def secret_candidates(docs: DataFrame) -> DataFrame:
+def frequent_words(docs: DataFrame, most: int = 5_000) -> list[str]:
+    """The ``most`` frequent words of the texts, of four letters or more, in lower case."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}+"), F.lit(0))).alias("word"))
+    return [r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()]
+
+
+def secret_candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
     """All matches with the features that tell credentials from other runs of characters.
 
+    ``dictionary``: words that values made by chance don't hold, such as ``frequent_words`` gives.
+
     Returns ``doc_id``, ``text_hash``, ``kind``, ``start``, ``end``, ``value`` and FEATURES. Shares are
     rounded to tenths and lengths to at most 64, so that candidates alike have equal features.
     """
@@ -43,13 +49,14 @@ def secret_candidates(docs: DataFrame) -> DataFrame:
     def share(kept: str) -> Column:
         return F.round(F.length(F.regexp_replace("value", kept, "")) / size, 1)
 
+    runs = F.regexp_extract_all(F.lower("value"), F.lit(r"\p{L}{4,}+"), F.lit(0))
     named = (F.col("kind") == "assigned") | F.lower("before").rlike(r"(pass|pwd|secret|token|key|auth|credential)[a-z_]*[\"']?\s*[:=]?\s*[\"']?$")
     features = {
         "length": F.least(size, F.lit(64)),
         # Runs of small letters, capitals, digits and other marks.
         "transitions": F.round(F.length(F.regexp_replace("value", "[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+", "#")) / size, 1),
         "digits": share("[^0-9]"),
-        "coverage": F.round(1 - F.length(F.regexp_replace(F.lower("value"), "|".join(DICTIONARY), "")) / size, 1),
+        "coverage": F.round(F.length(F.array_join(F.filter(runs, lambda w: w.isin(dictionary)), "")) / size, 1),
         # Before a name, as in settings.password or ?token, such marks say nothing about the value.
         "in_path": F.col("value").rlike(PATH) | (~named & F.col("before").rlike(r"[/\\.@][^\s]*$")),
         "named": named,
