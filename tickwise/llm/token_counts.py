@@ -61,15 +61,19 @@ class SegmentTree:
 
     def __init__(self, text: str, chars: list[int], tokens: list[int], counts: WordCounts):
         self.counts, self.encoded = counts, 0
+        parts, at = [], 0
+        for n in chars:
+            parts.append(text[at:at + n])
+            at += n
+        self._build(parts, list(chars), list(tokens))
+
+    def _build(self, parts: list[str], chars: list[int], tokens: list[int]) -> None:
         self.size = 1 << max(0, len(chars) - 1).bit_length()
-        pad = [0] * (self.size - len(chars))
-        self.chars, self.tokens = [0] * self.size + chars + pad, [0] * self.size + tokens + pad
+        pad = self.size - len(chars)
+        self.parts = parts + [""] * pad
+        self.chars, self.tokens = [0] * self.size + chars + [0] * pad, [0] * self.size + tokens + [0] * pad
         for i in range(self.size - 1, 0, -1):
             self._sum(i)
-        self.parts, at = [], 0
-        for n in self.chars[self.size:]:
-            self.parts.append(text[at:at + n])
-            at += n
 
     def _sum(self, i: int) -> None:
         for x in (self.chars, self.tokens):
@@ -88,7 +92,8 @@ class SegmentTree:
         """Replace ``removed`` characters from ``at`` on by ``added`` and update the sums.
 
         Only the leaves that the edit touches are encoded again, with a leaf on either side as
-        context, since an edit at a border can join two words. A place beyond the text is its end.
+        context, since an edit at a border can join two words. Their words are dealt to these leaves
+        again; if they have become too many, the tree gets more leaves. A place beyond the text is its end.
         """
         at = min(max(at, 0), self.chars[1])
         end = min(at + max(removed, 0), self.chars[1])
@@ -100,10 +105,25 @@ class SegmentTree:
         text = "".join(self.parts[first:last + 1])
         text = text[:at - begin] + added + text[end - begin:]
         self.encoded += len(text)
-        for leaf in range(first, last + 1):
-            self.parts[leaf] = text if leaf == first else ""
+        words, places = WORDS.findall(text), last - first + 1
+        n = max(LEAF_WORDS, -(-len(words) // places))
+        n = n if n <= 2 * LEAF_WORDS else LEAF_WORDS
+        parts = ["".join(words[i:i + n]) for i in range(0, len(words), n)]
+        tokens = [self.counts.of_text(p) for p in parts]
+        if len(parts) > places:
+            others = [i for i in range(self.size) if self.parts[i] and not first <= i <= last]
+            before, after = [i for i in others if i < first], [i for i in others if i > last]
+            self._build(
+                [self.parts[i] for i in before] + parts + [self.parts[i] for i in after],
+                [self.chars[i + self.size] for i in before] + [len(p) for p in parts] + [self.chars[i + self.size] for i in after],
+                [self.tokens[i + self.size] for i in before] + tokens + [self.tokens[i + self.size] for i in after],
+            )
+            return
+        none = places - len(parts)
+        for leaf, part, count in zip(range(first, last + 1), parts + [""] * none, tokens + [0] * none):
+            self.parts[leaf] = part
             i = leaf + self.size
-            self.chars[i], self.tokens[i] = len(self.parts[leaf]), self.counts.of_text(self.parts[leaf])
+            self.chars[i], self.tokens[i] = len(part), count
             while i > 1:
                 i //= 2
                 self._sum(i)
