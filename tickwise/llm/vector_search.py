@@ -7,10 +7,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.session import checkpointed
+from tickwise.session import checkpointed, scratch_path
 
 
 #: About so many queries go through the codes in one pass; they are what is broadcast.
@@ -106,26 +107,31 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     as often as it occurs.
 
     All vectors are coded once. Blocks of queries, bounded in size, then pass over the codes in
-    place; only each partition's nearest ones are shuffled.
+    place, one after another; only each partition's nearest ones are shuffled. Each block's result
+    is written before the next one starts.
     """
     def usable(df: DataFrame) -> DataFrame:
         sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
         return df.where(F.col("vec_id").isNotNull() & sound).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
 
+    spark = vectors.sparkSession
     index, queries = checkpointed(one_bit_codes(usable(vectors))), checkpointed(usable(queries))
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    found = None
-    for block in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-        part = _pass_over(index, rows, k)
-        found = part if found is None else found.unionByName(part)
+    asked, found = scratch_path(spark, "queries"), scratch_path(spark, "nearest")
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    queries.withColumn("block", block).repartition("block").write.partitionBy("block").parquet(asked)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    for block in range(blocks):
+        rows = spark.read.schema("vec_id long, embedding array<double>, block int").parquet(asked).where(F.col("block") == block)
+        sent = spark.sparkContext.broadcast(rows.drop("block").toArrow().combine_chunks())
+        ranked = _pass_over(index, sent, k).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        ranked.select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(found)
+        sent.unpersist()
+    return spark.read.parquet(found)
 
 
-def _pass_over(index: DataFrame, queries: pa.Table, k: int) -> DataFrame:
-    """Each partition's ``k`` nearest vectors to each query."""
-    sent = index.sparkSession.sparkContext.broadcast(queries.combine_chunks())
+def _pass_over(index: DataFrame, sent: Broadcast, k: int) -> DataFrame:
+    """Each partition's ``k`` nearest vectors to each of the ``sent`` queries."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searches = {}
