@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import tempfile
 from datetime import datetime, timedelta
@@ -192,3 +193,16 @@ def test_backtest_equals_going_through_the_rows(spark):
         worst = min(worst, value / peak)
     assert trades > 5 and tuple(got)[:3] == ("ABC", trades, wins)
     assert tuple(got)[3:] == pytest.approx((account, seen[-1]["price"] / seen[0]["price"], worst), rel=1e-9)
+
+
+def test_exponential_means_over_long_series(spark):
+    """Each mean is that of the last 101 prices, wherever these lie, and no row keeps them as an array."""
+    prices = [100.0 + 7 * math.sin(i) + i % 13 for i in range(450)]
+    ticks = spark.createDataFrame([("A", i + 1, 0, p) for i, p in enumerate(prices)], "symbol string, _n long, _chunk int, price double")
+    rows = ind.with_weighted_means(ticks, "price", {"fast": 12, "slow": 26})
+    assert "collect_list" not in rows._jdf.queryExecution().toString()
+    for r in rows.collect():
+        for name, span in (("fast", 12), ("slow", 26)):
+            last = prices[max(0, r["_n"] - 101):r["_n"]][::-1]
+            weights = [(1 - 2 / (span + 1)) ** i for i in range(len(last))]
+            assert math.isclose(r[name], sum(w * p for w, p in zip(weights, last)) / sum(weights), rel_tol=1e-13)
