@@ -206,3 +206,13 @@ def test_exponential_means_over_long_series(spark):
             last = prices[max(0, r["_n"] - 101):r["_n"]][::-1]
             weights = [(1 - 2 / (span + 1)) ** i for i in range(len(last))]
             assert math.isclose(r[name], sum(w * p for w, p in zip(weights, last)) / sum(weights), rel_tol=1e-13)
+
+
+def test_kept_rows_stay_beside_replaced_ones(spark):
+    """Rows kept from a partition are written as they lie; other partitions stay untouched."""
+    root = tempfile.mkdtemp(prefix="tickwise-test-", dir="/tmp")
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "day string, v int")
+    replace_parts(spark, root, rows, F.col("day"))
+    kept = read_stored(spark, root, rows, ["a"]).where("v = 1")
+    replace_parts(spark, root, spark.createDataFrame([("a", 20)], rows.schema), F.col("day"), kept=kept)
+    assert sorted(map(tuple, read_stored(spark, root, rows).collect())) == [("a", 1), ("a", 20), ("b", 3)]
