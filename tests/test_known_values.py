@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import tempfile
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
@@ -196,16 +197,16 @@ def test_backtest_equals_going_through_the_rows(spark):
 
 
 def test_exponential_means_over_long_series(spark):
-    """Each mean is that of the last 101 prices, wherever these lie, and no row keeps them as an array."""
-    prices = [100.0 + 7 * math.sin(i) + i % 13 for i in range(450)]
-    ticks = spark.createDataFrame([("A", i + 1, 0, p) for i, p in enumerate(prices)], "symbol string, _n long, _chunk int, price double")
-    rows = ind.with_weighted_means(ticks, "price", {"fast": 12, "slow": 26})
-    assert "collect_list" not in rows._jdf.queryExecution().toString()
+    """Each mean is that of the last 101 prices; where these are all 1, MACD is exactly 0."""
+    prices = [100.0 + 7 * math.sin(i) + i % 13 for i in range(300)] + [1.0] * 110
+    rows = ind.indicator_table(ticks_of(spark, prices))
+    assert not re.search(r"\bden\b", rows._jdf.queryExecution().analyzed().toString())  # no sum of weights goes along with each row's prices
     for r in rows.collect():
-        for name, span in (("fast", 12), ("slow", 26)):
-            last = prices[max(0, r["_n"] - 101):r["_n"]][::-1]
+        for name, span in (("ema_12", 12), ("ema_26", 26)):
+            last = prices[max(0, r["seq"] - 100):r["seq"] + 1][::-1]
             weights = [(1 - 2 / (span + 1)) ** i for i in range(len(last))]
             assert math.isclose(r[name], sum(w * p for w, p in zip(weights, last)) / sum(weights), rel_tol=1e-13)
+        assert r["seq"] < 400 or r["macd"] == 0
 
 
 def test_kept_rows_stay_beside_replaced_ones(spark):
