@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import statistics
 import tempfile
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
@@ -217,3 +218,25 @@ def test_kept_rows_stay_beside_replaced_ones(spark):
     kept = read_stored(spark, root, rows, ["a"]).where("v = 1")
     replace_parts(spark, root, spark.createDataFrame([("a", 20)], rows.schema), F.col("day"), kept=kept)
     assert sorted(map(tuple, read_stored(spark, root, rows).collect())) == [("a", 1), ("a", 20), ("b", 3)]
+
+
+def test_long_windows_are_put_together_from_short_ones(spark):
+    """No row carries the values of its windows, and sums of ten rows give the same means and deviations."""
+    prices = [100.0 + 9 * math.sin(i / 5) + (i * i) % 17 for i in range(230)] + [108.0 + 40 * (-1) ** i for i in range(30)]
+    rows = ind.indicator_table_with_crossings(ticks_of(spark, prices), gate=1, chunk_rows=60)
+    assert "collect_list" not in rows._jdf.queryExecution().analyzed().toString()
+
+    def mean(values, span):
+        weights = [(1 - 2 / (span + 1)) ** i for i in range(len(values[-101:]))]
+        return sum(w * v for w, v in zip(weights, values[::-1])) / sum(weights)
+
+    macd = [mean(prices[:i + 1], 12) - mean(prices[:i + 1], 26) for i in range(len(prices))]
+    signals = set()
+    for r in rows.collect():
+        seen = prices[:r["seq"] + 1]
+        assert (r["sma_5"], r["sma_10"], r["sma_50"]) == pytest.approx([statistics.fmean(seen[-n:]) for n in (5, 10, 50)], rel=1e-12)
+        assert (r["macd"], r["macd_signal"]) == pytest.approx((macd[r["seq"]], mean(macd[:r["seq"] + 1], 9)), abs=1e-10)
+        high = len(seen) > 1 and statistics.stdev(seen[-20:]) > 1.5 * statistics.pstdev(seen[-101:])
+        assert r["volatility_signal"] == ("HIGH" if high else "NORMAL")
+        signals.add(r["volatility_signal"])
+    assert signals == {"HIGH", "NORMAL"}
