@@ -18,13 +18,17 @@ from tickwise.operators import alerts as al
 from tickwise.operators import indicators as ind
 from tickwise.operators import market as mk
 from tickwise.operators import news as nw
+from tickwise.operators import sequence
 from tickwise.operators.strategy import strategy_results, strategy_rows, strategy_trades
 from tickwise.operators.ticks import canonicalize_ticks
 from tickwise.plans import news_jobs as nj
 from tickwise.plans import store_jobs as st
 from tickwise.plans.market_jobs import load_snapshot
+from tickwise.plans.serving_jobs import table_count_rows
 from tickwise.sources.store import compact, read_stored, replace_parts, stored_parts, upsert
 
+from conftest import data_root
+
 START = datetime(2025, 2, 3)
 
 
@@ -240,3 +244,11 @@ def test_long_windows_are_put_together_from_short_ones(spark):
         assert r["volatility_signal"] == ("HIGH" if high else "NORMAL")
         signals.add(r["volatility_signal"])
     assert signals == {"HIGH", "NORMAL"}
+
+
+def test_table_counts_share_one_indicator_table(spark, monkeypatch):
+    calls = []
+    numbered = sequence.number_rows
+    monkeypatch.setattr(sequence, "number_rows", lambda *args: calls.append(1) or numbered(*args))
+    counts = dict(map(tuple, table_count_rows(spark, f"{data_root()}/sf0.001").collect()))
+    assert len(calls) == 1 and set(counts) == {"prices", "indicators", "alerts", "news"}
