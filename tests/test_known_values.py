@@ -246,6 +246,13 @@ def test_long_windows_are_put_together_from_short_ones(spark):
     assert signals == {"HIGH", "NORMAL"}
 
 
+def test_indicators_take_one_pass_over_a_chunk(spark):
+    """All values that look back on prices come from one step; the rows are dealt and put in order once for them."""
+    rows = ind.indicator_table_with_crossings(ticks_of(spark, [100 + i % 7 for i in range(80)]))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and plan.count("FlatMapGroupsInArrow") == 1
+
+
 def test_table_counts_share_one_indicator_table(spark, monkeypatch):
     calls = []
     numbered = sequence.number_rows
