@@ -20,7 +20,7 @@ from tickwise.operators import market as mk
 from tickwise.operators import news as nw
 from tickwise.operators import sequence
 from tickwise.operators.strategy import strategy_results, strategy_rows, strategy_trades
-from tickwise.operators.ticks import canonicalize_ticks
+from tickwise.operators.ticks import canonicalize_ticks, latest_version
 from tickwise.plans import news_jobs as nj
 from tickwise.plans import store_jobs as st
 from tickwise.plans.market_jobs import load_snapshot
@@ -253,6 +253,14 @@ def test_indicators_take_one_pass_over_a_chunk(spark):
     assert "Window" not in plan and plan.count("FlatMapGroupsInArrow") == 1
 
 
+def test_ticks_are_merged_without_sorting(spark):
+    """Numbers and times of the newest version come from one row, missing ones too."""
+    rows = spark.createDataFrame([("a", 1, 1.0, None), ("a", 3, None, 3.0), ("a", 2, 2.0, 2.0), ("b", 1, 5.0, None)], "k string, seq long, x double, y double")
+    merged = latest_version(rows, ["k"], ["seq"])
+    assert "SortAggregate" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, merged.collect())) == [("a", 3, None, 3.0), ("b", 1, 5.0, None)]
+
+
 def test_table_counts_share_one_indicator_table(spark, monkeypatch):
     calls = []
     numbered = sequence.number_rows
