@@ -25,6 +25,7 @@ from tickwise.plans import news_jobs as nj
 from tickwise.plans import store_jobs as st
 from tickwise.plans.market_jobs import load_snapshot
 from tickwise.plans.serving_jobs import table_count_rows
+from tickwise.sources import store
 from tickwise.sources.store import compact, read_stored, replace_parts, stored_parts, upsert
 
 from conftest import data_root
@@ -261,6 +262,14 @@ def test_ticks_are_merged_without_sorting(spark):
     assert sorted(map(tuple, merged.collect())) == [("a", 3, None, 3.0), ("b", 1, 5.0, None)]
 
 
+def test_a_new_table_takes_its_rows_as_they_come(spark, monkeypatch):
+    """Without stored rows to merge with, the given ones are not stored twice; the newest of a key is kept."""
+    monkeypatch.setattr(store, "checkpointed", lambda df: pytest.fail("stored in between"))
+    rows = spark.createDataFrame([("a", 1, "old"), ("a", 2, "new"), ("b", 1, "only")], "k string, seq long, v string")
+    root = tempfile.mkdtemp(prefix="tickwise-test-", dir="/tmp")
+    assert sorted(map(tuple, upsert(spark, root, rows, ["k"], ["seq"], F.col("k")).collect())) == [("a", 2, "new"), ("b", 1, "only")]
+
+
 def test_table_counts_share_one_indicator_table(spark, monkeypatch):
     calls = []
     numbered = sequence.number_rows
