@@ -7,11 +7,14 @@ import tempfile
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
 
+from conftest import data_root
 from tickwise.operators.diversify import diversified_portfolio, least_risk
 from tickwise.operators.forecast import forecast_features, forecast_prices, train_forecast
 from tickwise.operators.indicators import indicator_table
 from tickwise.operators.ticks import TICK_COLUMNS
+from tickwise.plans import strategy_jobs
 
 START = datetime(2025, 2, 3)
 
@@ -84,3 +87,14 @@ def test_forecasts_follow_steady_growth_and_leave_chance_alone(spark):
     assert error < 1.2 * naive
     (error, naive), trained = forecast_errors(spark, chance, "2025-02-04 00:00:00")  # nothing to learn from
     assert not trained and error == naive
+
+
+def test_forecasts_compute_their_indicators_once(spark, monkeypatch):
+    """Rows are read several times to look up other prices, so they come from a checkpoint."""
+    def features(rows, ticks):
+        raise InterruptedError(rows._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(strategy_jobs, "forecast_features", features)
+    with pytest.raises(InterruptedError) as plan:
+        strategy_jobs.price_forecast_rows(spark, f"{data_root()}/sf0.001")
+    assert "FlatMapGroupsInArrow" not in str(plan.value)
