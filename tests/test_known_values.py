@@ -9,7 +9,10 @@ import statistics
 import tempfile
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -276,3 +279,16 @@ def test_table_counts_share_one_indicator_table(spark, monkeypatch):
     monkeypatch.setattr(sequence, "number_rows", lambda *args: calls.append(1) or numbered(*args))
     counts = dict(map(tuple, table_count_rows(spark, f"{data_root()}/sf0.001").collect()))
     assert len(calls) == 1 and set(counts) == {"prices", "indicators", "alerts", "news"}
+
+
+def test_short_series_are_computed_together():
+    """One call computes the windows of many series, and none looks back into another."""
+    prices = {"A": [5.0, 7.0, 6.0] * 50, "B": [1e6] * 60, "C": [0.25], "D": [3.0 + i % 11 for i in range(220)]}
+    rows = [(s, 0, n + 1, p) for s, series in prices.items() for n, p in enumerate(series)]
+    table = pa.table(dict(zip(("symbol", "_chunk", "_n", "price"), zip(*rows[::-1]))))
+    add = ind._window_columns(12, 26, 9)
+    together = add(table).to_pylist()
+    alone = [r for s in prices for r in add(table.filter(pc.equal(table["symbol"], s))).to_pylist()]
+    key = itemgetter("symbol", "_n")
+    assert sorted(together, key=key) == sorted(alone, key=key) and len(together) == len(rows)
+    assert all(r["sma_50"] == r["ema_26"] == 1e6 and r["macd"] == 0 and not r["volatility"] for r in together if r["symbol"] == "B")
