@@ -12,6 +12,7 @@ import pytest
 from conftest import data_root
 from tickwise.operators.diversify import diversified_portfolio, least_risk
 from tickwise.operators.forecast import forecast_features, forecast_prices, train_forecast
+from tickwise.operators import portfolio
 from tickwise.operators.indicators import indicator_table
 from tickwise.operators.ticks import TICK_COLUMNS
 from tickwise.plans import strategy_jobs
@@ -98,3 +99,22 @@ def test_forecasts_compute_their_indicators_once(spark, monkeypatch):
     with pytest.raises(InterruptedError) as plan:
         strategy_jobs.price_forecast_rows(spark, f"{data_root()}/sf0.001")
     assert "FlatMapGroupsInArrow" not in str(plan.value)
+
+
+def test_only_customers_with_many_trades_are_dealt_to_chunks(spark, monkeypatch):
+    """Made-up trades: a customer with many, some with few, one without a number, and a trade that is there twice."""
+    numbered, number_rows = [], portfolio.number_rows
+    monkeypatch.setattr(portfolio, "number_rows", lambda rows: numbered.append(rows.count()) or number_rows(rows))
+    owners = [1] * 9 + [2, 2, None, None, None, 3]
+    trades = [(i, owner, "AB"[i % 4 == 3], START + timedelta(hours=i), i % 3 == 2, 100.0 + i, 2.0 + i % 5) for i, owner in enumerate(owners)]
+    trades = spark.createDataFrame(trades + trades[-2:-1], "trade_id long, customer long, symbol string, time timestamp, sells boolean, usd double, price double")
+    ticks = spark.createDataFrame([("A", START, 1, 5.0), ("A", START, 2, 4.0)], "symbol string, ts timestamp, seq long, price double")
+
+    def found(chunk_rows):
+        rows = portfolio.portfolios(trades, ticks, chunk_rows).collect()
+        return {(r["customer"], r["symbol"]): [r[c] and round(r[c], 6) for c in ("trades", "units", "cost", "paid", "received", "value")] for r in rows}
+
+    chunked, whole = found(4), found(100)
+    assert numbered == [9, 0] and chunked == whole
+    assert {k: v[0] for k, v in whole.items()} == {(1, "A"): 7, (1, "B"): 2, (2, "A"): 2, (None, "A"): 3, (None, "B"): 1, (3, "A"): 1}
+    assert whole[3, "A"][:3] == [1, 0, 0] and whole[None, "A"][3] == 338 and whole[1, "B"][5] is None
