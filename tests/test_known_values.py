@@ -24,6 +24,7 @@ from tickwise.operators import news as nw
 from tickwise.operators import sequence
 from tickwise.operators.strategy import strategy_results, strategy_rows, strategy_trades
 from tickwise.operators.ticks import canonicalize_ticks, latest_version
+from tickwise.plans import analysis_jobs as xj
 from tickwise.plans import news_jobs as nj
 from tickwise.plans import store_jobs as st
 from tickwise.plans.market_jobs import load_snapshot
@@ -281,6 +282,20 @@ def test_table_counts_share_one_indicator_table(spark, monkeypatch):
     assert len(calls) == 1 and set(counts) == {"prices", "indicators", "alerts", "news"}
 
 
+def test_news_impact_leaves_out_ticks_of_coins_that_news_cannot_name(spark, monkeypatch):
+    seen, nearest_tick = [], xj.nearest_tick
+
+    def watched(events, ticks, *args, **kwargs):
+        seen.append({r["symbol"] for r in ticks.select("symbol").distinct().collect()})
+        return nearest_tick(events, ticks, *args, **kwargs)
+
+    monkeypatch.setattr(xj, "nearest_tick", watched)
+    found = {r["symbol"] for r in xj.news_price_impact_rows(spark, f"{data_root()}/sf0.001").collect()}
+    every = {r["symbol"] for r in xj.load_ticks(spark, f"{data_root()}/sf0.001").select("symbol").distinct().collect()}
+    named = {ticker.upper() for _, ticker in xj._coins()}
+    assert found and not every <= named and seen == [every & named] * 2
+
+
 def test_short_series_are_computed_together():
     """One call computes the windows of many series, and none looks back into another."""
     prices = {"A": [5.0, 7.0, 6.0] * 50, "B": [1e6] * 60, "C": [0.25], "D": [3.0 + i % 11 for i in range(220)]}
