@@ -22,6 +22,7 @@ from tickwise.operators import indicators as ind
 from tickwise.operators import market as mk
 from tickwise.operators import news as nw
 from tickwise.operators import sequence
+from tickwise.operators.repair import repaired_rows
 from tickwise.operators.strategy import strategy_results, strategy_rows, strategy_trades
 from tickwise.operators.ticks import canonicalize_ticks, latest_version
 from tickwise.plans import analysis_jobs as xj
@@ -296,6 +297,17 @@ def test_news_impact_leaves_out_ticks_of_coins_that_news_cannot_name(spark, monk
     assert found and not every <= named and seen == [every & named] * 2
 
 
+def test_repaired_rows_do_not_look_for_their_ranges_again(spark):
+    """A late tick that is named twice and one that isn't there change what one is: the days it reaches."""
+    ticks = ticks_of(spark, [100 + i % 7 for i in range(3000)])
+    late = ticks.where("seq = 1400").select("symbol", "ts")
+    absent = spark.createDataFrame([(None, START), ("ABC", None)], late.schema)
+    ranges, rows = repaired_rows(ticks, late.unionByName(late).unionByName(absent))
+    assert "_changed" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(str(r["date"]) for r in ranges.collect()) == ["2025-02-03", "2025-02-04"]
+    assert sorted(r["seq"] for r in rows.select("seq").collect()) == list(range(49, 2880))
+
+
 def test_short_series_are_computed_together():
     """One call computes the windows of many series, and none looks back into another."""
     prices = {"A": [5.0, 7.0, 6.0] * 50, "B": [1e6] * 60, "C": [0.25], "D": [3.0 + i % 11 for i in range(220)]}
